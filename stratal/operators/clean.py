@@ -131,12 +131,15 @@ def stamp(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
 
 
 def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule] = (),
-            label: str = UNKNOWN, at: _dt.datetime | None = None) -> DataFrame:
+            label: str = UNKNOWN, at: _dt.datetime | None = None,
+            keep_rank: bool = False) -> DataFrame:
     """Silver form of a table.
 
     Every scalar column becomes text with the missing-value fill (sentinel
     rules first), names are lower-cased, one row is kept per *filled* key (the
     survivor is ranked on the original values), and the audit stamp is added.
+    With ``keep_rank`` the survivor's ranking struct is kept as ``_rank`` so
+    that later batches can be merged by the same rule.
     """
     names = lower_names(df.columns)
     rules = {r.column: r for r in sentinels}
@@ -165,12 +168,13 @@ def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule
     if rest:
         order = [c for c in rest if _orderable(types[c])]
         keep = F.struct(*[F.col(c) for c in rest])
+        rank = _ranking(order)
         grouped = work.groupBy(*key_alias.values()).agg(
-            F.min_by(keep, _ranking(order)).alias("_keep"))
+            F.min_by(keep, rank).alias("_keep"), F.min(rank).alias("_rank"))
         out = grouped.select(*[
             F.col(key_alias[c]).alias(n) if c in key_alias else fill(c, F.col("_keep")[c]).alias(n)
             for c, n in zip(df.columns, names)
-        ])
+        ], *([F.col("_rank")] if keep_rank else []))
     else:
         out = work.distinct().select(*[F.col(key_alias[c]).alias(n) for c, n in zip(df.columns, names)])
     return stamp(out, at)

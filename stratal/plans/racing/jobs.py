@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratal.functions.text import UNKNOWN
 from stratal.operators import clean, quality
 from stratal.operators.enrich import Lookup, denormalize
-from stratal.plans.racing import analyses, audits, reports
+from stratal.plans.racing import analyses, audits, incremental, reports
 from stratal.plans.racing.gold import GOLD_TABLE, gold_from_tables, race_results, silver_tables
 from stratal.plans.racing.refresh import build_gold, build_silver, prepare_layers, promote_bronze
 from stratal.plans.racing.tables import (
@@ -388,3 +388,10 @@ def lap_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_drivers_approx(spark: SparkSession, folder: str) -> DataFrame:
     t = load(spark, folder, ["results", "races"])
     return analyses.distinct_drivers_approx(t["results"], t["races"])
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate landed results; good rows and quarantined rows go to separate tables."""
+    layers = fresh_layers(spark)
+    t = load(spark, folder, ["results", "races", "drivers", "constructors", "status"])
+    return incremental.quarantine_job(spark, t, layers.bronze)
