@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratal.functions.text import NA_TOKEN
 from stratal.functions.times import gap_to_ms, lap_time_to_ms, race_time_to_ms
 from stratal.operators.clean import dedupe
+from stratal.operators.graph import component_sizes, connected_components, star_edges
 from stratal.operators.stats import ols_score, pearson_r
 from stratal.operators.windows import chunked_running_sum, rank_by_levels
 
@@ -348,3 +349,21 @@ def distinct_drivers_approx(results: DataFrame, races: DataFrame, rsd: float = 0
     return res.groupBy("year").agg(
         F.approx_count_distinct("driverId", rsd).alias("drivers"),
         F.approx_count_distinct("constructorId", rsd).alias("constructors"))
+
+
+# --------------------------------------------------------------------------
+# Teammate graph
+# --------------------------------------------------------------------------
+
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Drivers grouped into connected components of the teammate graph.
+
+    Two drivers are linked when they have results for the same race and
+    constructor.  Every driver in results is a vertex; isolated drivers form
+    their own component.
+    """
+    cars = results.select("raceId", "constructorId", "driverId").where(F.col("driverId").isNotNull()).distinct()
+    edges = star_edges(cars.where(F.col("raceId").isNotNull() & F.col("constructorId").isNotNull()),
+                       ["raceId", "constructorId"], "driverId")
+    vertices = cars.select(F.col("driverId").alias("id")).distinct()
+    return component_sizes(connected_components(vertices, edges), "driverId")

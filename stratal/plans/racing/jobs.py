@@ -395,3 +395,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     layers = fresh_layers(spark)
     t = load(spark, folder, ["results", "races", "drivers", "constructors", "status"])
     return incremental.quarantine_job(spark, t, layers.bronze)
+
+
+def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.teammate_components(load_one(spark, folder, "results"))
