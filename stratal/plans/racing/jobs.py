@@ -54,9 +54,9 @@ def bronze_promote(spark: SparkSession, folder: str) -> DataFrame:
     return store.row_counts(spark, layers.bronze, names, with_columns=True)
 
 
-def _bronze_from_tables(spark: SparkSession, folder: str) -> Layers:
+def _bronze_from_tables(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> Layers:
     layers = fresh_layers(spark)
-    land_frames(spark, load(spark, folder), layers.raw)
+    land_frames(spark, load(spark, folder, names), layers.raw)
     promote_bronze(spark, layers)
     return layers
 
@@ -79,7 +79,7 @@ def silver_conform_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """Raw to bronze to silver to the published gold table, read back."""
-    layers = _bronze_from_tables(spark, folder)
+    layers = _bronze_from_tables(spark, folder, GOLD_SOURCES)
     build_silver(spark, layers)
     return build_gold(spark, layers)
 
@@ -99,7 +99,7 @@ def gold_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish gold, then write every report from one cached read of it."""
-    layers = _bronze_from_tables(spark, folder)
+    layers = _bronze_from_tables(spark, folder, GOLD_SOURCES)
     build_silver(spark, layers)
     gold = build_gold(spark, layers)
     return reports.refresh_reports(spark, gold, layers.gold)
@@ -258,7 +258,7 @@ def audit_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_gold(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _bronze_from_tables(spark, folder)
+    layers = _bronze_from_tables(spark, folder, GOLD_SOURCES)
     build_silver(spark, layers)
     build_gold(spark, layers)
     return audits.audit_gold(spark, layers.gold)

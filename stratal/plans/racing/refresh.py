@@ -40,14 +40,14 @@ def build_silver(spark: SparkSession, layers: Layers, include_standings: bool =
                  at: _dt.datetime | None = None) -> list[str]:
     """Conform every registered bronze table into silver; unregistered tables are skipped."""
     reg = registry(include_standings)
-    built = []
-    for name in store.permanent_tables(spark, layers.bronze):
-        spec = reg.get(name)
-        if spec is None:
-            continue
+    built = [n for n in store.permanent_tables(spark, layers.bronze) if n in reg]
+
+    def build(name: str) -> None:
+        spec = reg[name]
         silver = conform(store.read(spark, layers.bronze, name), spec.keys, spec.sentinels, at=at)
         store.overwrite(silver, layers.silver, name)
-        built.append(name)
+
+    store.for_each(built, build)
     return built
 
 

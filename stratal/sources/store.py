@@ -11,12 +11,30 @@ name and rejects incompatible types.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_FORMAT = "parquet"
+# Independent per-table writes are submitted as concurrent Spark jobs; the
+# scheduler interleaves their tasks, so small tables do not wait for large ones.
+DEFAULT_PARALLEL_WRITES = 4
+
+
+def for_each(items: Iterable, action: Callable, workers: int = DEFAULT_PARALLEL_WRITES) -> list:
+    """Apply ``action`` to every item, running up to ``workers`` Spark jobs at once.
+
+    Results come back in input order; the first failure is raised after the
+    others have finished.
+    """
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [action(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(action, i) for i in items]
+        return [f.result() for f in futures]
 
 
 def _quote(name: str) -> str:
@@ -68,8 +86,7 @@ def promote_layer(spark: SparkSession, source_layer: str, target_layer: str,
     """Snapshot every non-temporary table of one layer into another."""
     ensure_layer(spark, target_layer, location)
     names = permanent_tables(spark, source_layer)
-    for name in names:
-        snapshot(spark, f"{source_layer}.{name}", f"{target_layer}.{name}", fmt)
+    for_each(names, lambda n: snapshot(spark, f"{source_layer}.{n}", f"{target_layer}.{n}", fmt))
     return names
 
 
