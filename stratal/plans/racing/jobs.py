@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratal.functions.text import UNKNOWN
 from stratal.operators import clean, quality
 from stratal.operators.enrich import Lookup, denormalize
-from stratal.plans.racing import analyses, audits, incremental, reports
+from stratal.plans.racing import analyses, audits, incremental, models, reports
 from stratal.plans.racing.gold import GOLD_TABLE, gold_from_tables, race_results, silver_tables
 from stratal.plans.racing.refresh import build_gold, build_silver, prepare_layers, promote_bronze
 from stratal.plans.racing.tables import (
@@ -399,3 +399,21 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.teammate_components(load_one(spark, folder, "results"))
+
+
+def dnf_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out probability of an unclassified finish per entry (logistic regression)."""
+    t = load(spark, folder, ["results", "races", "qualifying"])
+    return models.dnf_risk(t["results"], t["races"], t["qualifying"])
+
+
+def finish_position_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predicted finishing order per entry (linear regression)."""
+    t = load(spark, folder, ["results", "qualifying", "races"])
+    return models.finish_position(t["results"], t["qualifying"], t["races"])
+
+
+def driver_pace_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers clustered by lap-time profile relative to race pace (k-means)."""
+    t = load(spark, folder, ["lap_times", "results"])
+    return models.pace_clusters(t["lap_times"], t["results"])
