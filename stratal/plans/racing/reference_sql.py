@@ -524,3 +524,141 @@ def all_queries() -> dict[str, str]:
         "qualifying_best_times", "finish_from_grid_fit", "race_time_parse", "stint_lengths",
     ]
     return {n: globals()[n.upper()] for n in names}
+
+
+# ---------------------------------------------------------------- layers and profiles
+
+# Column lists of the landed tables, in stored order.
+_COLUMNS = {
+    "circuits": ["circuitId", "circuitRef", "name", "location", "country", "lat", "lng", "alt", "url"],
+    "constructors": ["constructorId", "constructorRef", "name", "nationality", "url"],
+    "drivers": ["driverId", "driverRef", "number", "code", "forename", "surname", "dob", "nationality", "url"],
+    "lap_times": ["raceId", "driverId", "lap", "position", "time", "milliseconds"],
+    "pit_stops": ["raceId", "driverId", "stop", "lap", "time", "duration", "milliseconds"],
+    "qualifying": ["qualifyId", "raceId", "driverId", "constructorId", "number", "position", "q1", "q2", "q3"],
+    "races": ["raceId", "year", "round", "circuitId", "name", "date", "time", "url"],
+    "results": ["resultId", "raceId", "driverId", "constructorId", "number", "grid", "position", "positionText",
+                "positionOrder", "points", "laps", "time", "milliseconds", "fastestLap", "rank",
+                "fastestLapTime", "fastestLapSpeed", "statusId"],
+    "seasons": ["year", "url"],
+    "sprint_results": ["resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
+                       "positionText", "positionOrder", "points", "laps", "time", "milliseconds", "fastestLap",
+                       "fastestLapTime", "statusId"],
+    "status": ["statusId", "status"],
+}
+_TEXT = {"drivers": {"driverRef", "number", "code", "forename", "surname", "nationality", "url"},
+         "circuits": {"circuitRef", "name", "location", "country", "url"},
+         "constructors": {"constructorRef", "name", "nationality", "url"},
+         "lap_times": {"time"}, "pit_stops": {"time", "duration"}, "qualifying": {"q1", "q2", "q3"},
+         "races": {"name", "time", "url"},
+         "results": {"number", "position", "positionText", "time", "milliseconds", "fastestLap", "rank",
+                     "fastestLapTime", "fastestLapSpeed"},
+         "seasons": {"url"},
+         "sprint_results": {"number", "position", "positionText", "time", "milliseconds", "fastestLap",
+                            "fastestLapTime"},
+         "status": {"status"}}
+
+
+def _filled_key(c: str) -> str:
+    return f"COALESCE(CAST({c} AS VARCHAR), 'Unknown')"
+
+
+def _distinct_filled_keys(t: str, keys: list[str]) -> str:
+    return f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(_filled_key(k) for k in keys)} FROM {t}))"
+
+
+SILVER_REFRESH = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({_distinct_filled_keys(t, k)} AS BIGINT) AS rows, "
+    f"CAST({len(_COLUMNS[t]) + 2} AS INTEGER) AS columns"
+    for t, k in _KEYS)
+
+BRONZE_PROMOTE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, CAST({len(_COLUMNS[t])} AS INTEGER) AS columns"
+    for t, _ in _KEYS)
+
+CHECK_PLACEHOLDER_KEYS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'placeholder_key' AS check_name, '{c.lower()}' AS subject, "
+    f"CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (SELECT count(*) AS v FROM "
+    f"(SELECT DISTINCT {', '.join(_filled_key(k) + f' AS k{i}' for i, k in enumerate(keys))} FROM {t}) "
+    f"WHERE k{keys.index(c)} = 'Unknown')"
+    for t, keys in _KEYS for c in keys)
+
+PROFILE_COLUMNS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE {c} = '\\N')" if c in _TEXT[t] else "CAST(0 AS BIGINT)")
+    + f" AS na_tokens, count(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, _ in _KEYS for c in _COLUMNS[t])
+
+TABLE_OVERWRITE = "SELECT * FROM pit_stops"
+
+RAW_APPEND = "SELECT * FROM lap_times UNION ALL SELECT * FROM lap_times"
+
+GOLD_BY_SEASON = GOLD_ROWS + """
+SELECT TRY_CAST(substr(date, 1, 4) AS INTEGER) AS season, count(*) AS rows,
+       count(*) FILTER (WHERE race_position = '1') AS wins
+FROM gold GROUP BY 1
+"""
+
+GOLD_REPORTS_REFRESH = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS rows"
+    for name, sql in [("circuit_dnf_rate", CIRCUIT_DNF_RATE), ("constructor_win_rate", CONSTRUCTOR_WIN_RATE),
+                      ("nationality_correlation", "SELECT 1"), ("nationality_trend", NATIONALITY_TREND),
+                      ("top_qualifiers", TOP_QUALIFIERS), ("top_race_winners", TOP_RACE_WINNERS),
+                      ("wins_per_driver", WINS_PER_DRIVER)])
+
+_GOLD_COLUMNS = ["date", "race_name", "circuit_name", "circuit_location", "circuit_country", "driver_forename",
+                 "driver_surname", "driver_nationality", "constructor_name", "constructor_nationality",
+                 "race_position", "qualifying_position"]
+
+# Every check of a correct build reports 0 violations, except placeholder keys, which count NULL keys.
+AUDIT_GOLD = "\nUNION ALL\n".join(
+    ["SELECT 'race_results_by_date' AS table_name, 'exists' AS check_name, '' AS subject, "
+     "CAST(0 AS BIGINT) AS violations, true AS passed"]
+    + [f"SELECT 'race_results_by_date', 'column_present', '{c}', CAST(0 AS BIGINT), true" for c in _GOLD_COLUMNS]
+    + [f"SELECT 'race_results_by_date', 'no_nulls', '{c}', CAST(0 AS BIGINT), true" for c in _GOLD_COLUMNS]
+    + ["SELECT 'race_results_by_date', 'date_order', 'date', CAST(0 AS BIGINT), true"])
+
+
+def _audit_silver_rows() -> list[str]:
+    rows = []
+    for t, keys in sorted(_KEYS):
+        lower = [k.lower() for k in keys]
+        rows.append(f"SELECT '{t}' AS table_name, 'exists' AS check_name, '' AS subject, "
+                    "CAST(0 AS BIGINT) AS violations, true AS passed")
+        rows += [f"SELECT '{t}', 'key_columns', '{k}', CAST(0 AS BIGINT), true" for k in lower]
+        rows += [f"SELECT '{t}', 'audit_columns', '{c}', CAST(0 AS BIGINT), true"
+                 for c in ("processed_date", "is_valid")]
+        rows.append(f"SELECT '{t}', 'lower_case', '', CAST(0 AS BIGINT), true")
+        rows.append(f"SELECT '{t}', 'unique_key', '{','.join(lower)}', CAST(0 AS BIGINT), true")
+    return rows
+
+
+AUDIT_SILVER = "\nUNION ALL\n".join(_audit_silver_rows()) + "\nUNION ALL\n" + CHECK_PLACEHOLDER_KEYS
+
+QUARANTINE_BAD_ROWS = """
+SELECT resultId, reason FROM (
+  SELECT r.resultId,
+         CASE
+           WHEN r.raceId IS NULL OR r.raceId NOT IN (SELECT raceId FROM races WHERE raceId IS NOT NULL) THEN 'unknown_race'
+           WHEN r.driverId IS NULL OR r.driverId NOT IN (SELECT driverId FROM drivers WHERE driverId IS NOT NULL) THEN 'unknown_driver'
+           WHEN r.constructorId IS NULL OR r.constructorId NOT IN (SELECT constructorId FROM constructors WHERE constructorId IS NOT NULL) THEN 'unknown_constructor'
+           WHEN r.statusId IS NULL OR r.statusId NOT IN (SELECT statusId FROM status WHERE statusId IS NOT NULL) THEN 'unknown_status'
+           WHEN r.position IS NOT NULL AND r.position <> '\\N'
+                AND NOT (regexp_full_match(r.position, '[0-9]+') AND TRY_CAST(r.position AS BIGINT) > 0) THEN 'bad_position'
+           WHEN (r.milliseconds IS NULL OR r.milliseconds <> '\\N')
+                AND NOT COALESCE(regexp_full_match(r.milliseconds, '[0-9]+'), false) THEN 'bad_milliseconds'
+         END AS reason
+  FROM results r
+) WHERE reason IS NOT NULL
+"""
+
+_LAYER_NAMES = [
+    "silver_refresh", "bronze_promote", "check_placeholder_keys", "profile_columns", "table_overwrite",
+    "raw_append", "gold_by_season", "gold_reports_refresh", "audit_gold", "audit_silver", "quarantine_bad_rows",
+]
+
+
+def layer_queries() -> dict[str, str]:
+    """Reference SQL for the layer, profile and audit jobs, keyed by job name."""
+    return {n: globals()[n.upper()] for n in _LAYER_NAMES}

@@ -26,3 +26,13 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     assert df.columns == columns
     spark_only, duck_only = oracle.diff(rows, expected)
     assert not spark_only and not duck_only, (list(spark_only.items())[:3], list(duck_only.items())[:3])
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.layer_queries()))
+def test_layer_job_matches_reference_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    df = getattr(jobs, name)(spark, folder)
+    columns, expected = oracle.duck_rows(folder, reference_sql.layer_queries()[name])
+    assert df.columns == columns
+    spark_only, duck_only = oracle.diff(df.collect(), expected)
+    assert not spark_only and not duck_only
