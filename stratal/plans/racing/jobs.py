@@ -55,9 +55,10 @@ def bronze_promote(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bronze_from_tables(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> Layers:
+    """Fresh layers whose bronze tables are the delivered Parquet files themselves (no copy)."""
     layers = fresh_layers(spark)
-    land_frames(spark, load(spark, folder, names), layers.raw)
-    promote_bronze(spark, layers)
+    for name in names:
+        store.attach_external(spark, layers.bronze, name, f"{folder.rstrip('/')}/{name}.parquet")
     return layers
 
 

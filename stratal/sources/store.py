@@ -67,6 +67,17 @@ def overwrite(df: DataFrame, layer: str, table: str, fmt: str = DEFAULT_FORMAT,
     writer.saveAsTable(f"{layer}.{table}")
 
 
+def attach_external(spark: SparkSession, layer: str, table: str, path: str,
+                    fmt: str = DEFAULT_FORMAT) -> None:
+    """Register existing files as a read-only table of a layer, without copying them.
+
+    Used when a layer's input already exists as files (for example delivered
+    Parquet treated as bronze).  The table is external: dropping it leaves
+    the files, and it must not be the target of an overwrite.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(layer)}.{_quote(table)} USING {fmt} LOCATION '{path}'")
+
+
 def read(spark: SparkSession, layer: str, table: str) -> DataFrame:
     return spark.table(f"{layer}.{table}")
 
