@@ -21,6 +21,13 @@ from stratal.plans.racing.tables import registry
 from stratal.sources import store
 
 HIDDEN = (merge.RANK, merge.BUCKET)
+# Result ids grow with arrival, so range buckets keep each batch's rewrite to
+# the few buckets its ids fall in (late rows land in recent buckets too).
+RESULT_BUCKET_WIDTH = 100_000
+
+
+def result_buckets(width: int = RESULT_BUCKET_WIDTH) -> merge.BucketFn:
+    return merge.range_buckets(width)
 
 
 def _silver_rows(batch: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
@@ -29,18 +36,19 @@ def _silver_rows(batch: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
 
 
 def create_silver_results(spark: SparkSession, table: str, batch: DataFrame,
-                          buckets: int = merge.DEFAULT_BUCKETS) -> None:
+                          width: int = RESULT_BUCKET_WIDTH) -> None:
     """Build the mergeable silver results table from a first batch of landed results."""
-    merge.create_bucketed(_silver_rows(batch), table, ["resultid"], buckets)
+    merge.create_bucketed(_silver_rows(batch), table, ["resultid"], result_buckets(width))
 
 
 def merge_silver_results(spark: SparkSession, table: str, batch: DataFrame,
-                         buckets: int = merge.DEFAULT_BUCKETS) -> None:
+                         width: int = RESULT_BUCKET_WIDTH) -> None:
     """Upsert a batch of landed results; replaying a batch changes nothing."""
     def restamp(df: DataFrame) -> DataFrame:
         return df.withColumn("processed_date", F.current_timestamp())
 
-    merge.merge_into(spark, table, _silver_rows(batch), ["resultid"], buckets, on_change=restamp)
+    merge.merge_into(spark, table, _silver_rows(batch), ["resultid"], result_buckets(width),
+                     on_change=restamp)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:

@@ -55,21 +55,26 @@ def land_files(spark: SparkSession, folder: str, schema: T.StructType, target: s
 def results_to_silver(spark: SparkSession, folder: str, schema: T.StructType, table: str,
                       checkpoint: str, available_now: bool = True,
                       files_per_batch: int | None = None,
-                      buckets: int = merge.DEFAULT_BUCKETS) -> StreamingQuery:
+                      width: int = incremental.RESULT_BUCKET_WIDTH) -> StreamingQuery:
     """Keep the mergeable silver results table current from a results feed."""
     if not spark.catalog.tableExists(table):
         empty = spark.createDataFrame([], schema)
-        incremental.create_silver_results(spark, table, empty, buckets)
+        incremental.create_silver_results(spark, table, empty, width)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_silver_results(batch.sparkSession, table, batch, buckets)
+        incremental.merge_silver_results(batch.sparkSession, table, batch, width)
 
     stream = read_csv_stream(spark, folder, schema, files_per_batch)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def _upsert_latest(table: str, keys: list[str], progress: list[str], buckets: int):
+# Race ids grow with the calendar, so result tables keyed by race are range
+# bucketed: a micro-batch rewrites only the buckets of the races it saw.
+RACE_BUCKET_WIDTH = 1000
+
+
+def _upsert_latest(table: str, keys: list[str], progress: list[str], bucket: merge.BucketFn):
     """foreachBatch function: upsert changed groups, keeping the most advanced state per key.
 
     ``progress`` columns only grow as a group sees more rows, so the row with
@@ -79,15 +84,16 @@ def _upsert_latest(table: str, keys: list[str], progress: list[str], buckets: in
         spark = batch.sparkSession
         ranked = batch.withColumn(merge.RANK, F.struct(*[(-F.col(c)).alias(c) for c in progress]))
         if not spark.catalog.tableExists(table):
-            merge.create_bucketed(ranked.limit(0), table, keys, buckets)
-        merge.merge_into(spark, table, ranked, keys, buckets)
+            merge.create_bucketed(ranked.limit(0), table, keys, bucket)
+        merge.merge_into(spark, table, ranked, keys, bucket)
 
     return upsert
 
 
 def live_positions(spark: SparkSession, folder: str, schema: T.StructType, table: str,
                    checkpoint: str, available_now: bool = True,
-                   files_per_batch: int | None = None, buckets: int = 16) -> StreamingQuery:
+                   files_per_batch: int | None = None,
+                   race_bucket_width: int = RACE_BUCKET_WIDTH) -> StreamingQuery:
     """Per car: latest lap seen, its running position, and the number of distinct laps seen.
 
     State per (raceId, driverId) is the set of laps seen (bounded by the laps
@@ -103,20 +109,22 @@ def live_positions(spark: SparkSession, folder: str, schema: T.StructType, table
                          F.col("_latest.position").cast("int").alias("position"),
                          F.size("_laps").cast("bigint").alias("laps_seen"))
     writer = (board.writeStream.outputMode("update")
-              .foreachBatch(_upsert_latest(table, ["raceId", "driverId"], ["laps_seen", "last_lap"], buckets))
+              .foreachBatch(_upsert_latest(table, ["raceId", "driverId"], ["laps_seen", "last_lap"],
+                                           merge.range_buckets(race_bucket_width)))
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now)
 
 
 def pit_stop_counts(spark: SparkSession, folder: str, schema: T.StructType, table: str,
                     checkpoint: str, available_now: bool = True,
-                    files_per_batch: int | None = None, buckets: int = 16) -> StreamingQuery:
+                    files_per_batch: int | None = None,
+                    race_bucket_width: int = RACE_BUCKET_WIDTH) -> StreamingQuery:
     """Running number of stops and total stop time per race."""
     stops = read_csv_stream(spark, folder, schema, files_per_batch)
     counts = stops.groupBy("raceId").agg(F.count(F.lit(1)).alias("stops"),
                                          F.sum("milliseconds").cast("bigint").alias("total_ms"))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(_upsert_latest(table, ["raceId"], ["stops"], buckets))
+              .foreachBatch(_upsert_latest(table, ["raceId"], ["stops"], merge.range_buckets(race_bucket_width)))
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now)
 

@@ -29,12 +29,12 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, data_root):
     second = second.unionByName(first.orderBy("resultId").limit(20).withColumn("points", F.col("points") - 1))
     layers = fresh_layers(spark)
     table = f"{layers.silver}.results"
-    incremental.create_silver_results(spark, table, first, buckets=8)
-    incremental.merge_silver_results(spark, table, second, buckets=8)
+    incremental.create_silver_results(spark, table, first, width=50)
+    incremental.merge_silver_results(spark, table, second, width=50)
     merged = _silver_without_time(incremental.read_silver(spark, table))
     full = clean.conform(first.unionByName(second), ["resultId"], [registry()["results"].sentinels[0]])
     assert merged == _silver_without_time(full)
-    incremental.merge_silver_results(spark, table, second, buckets=8)
+    incremental.merge_silver_results(spark, table, second, width=50)
     assert _silver_without_time(incremental.read_silver(spark, table)) == merged
 
 
