@@ -15,7 +15,7 @@ from stratal.functions.text import UNKNOWN
 from stratal.operators import clean, quality
 from stratal.operators.enrich import Lookup, denormalize
 from stratal.plans.racing import analyses, audits, incremental, models, reports
-from stratal.plans.racing.gold import GOLD_TABLE, gold_from_tables, race_results, silver_tables
+from stratal.plans.racing.gold import GOLD_TABLE, gold_from_tables, silver_tables
 from stratal.plans.racing.refresh import build_gold, build_silver, prepare_layers, promote_bronze
 from stratal.plans.racing.tables import (
     GOLD_SOURCES, POSITION_RULE, RELATIONS, SOURCE_TABLES, load, load_one, registry,
