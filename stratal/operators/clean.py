@@ -25,6 +25,9 @@ from stratal.functions.text import UNKNOWN, as_text, is_atomic
 from stratal.specs import SentinelRule
 
 
+_NATIVE_KEY_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DateType, T.BooleanType)
+
+
 def _orderable(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
         return False
@@ -164,7 +167,16 @@ def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule
 
     rest = [c for c in df.columns if c not in key_cols]
     key_alias = {c: f"_key{i}" for i, c in enumerate(key_cols)}
-    work = df.select(*[fill(c).alias(key_alias[c]) for c in key_cols], *rest)
+    # Integer, date and boolean keys group on their native value: their text
+    # form is one-to-one and NULL stays its own group, so the groups equal
+    # those of the filled text key while hashing and sorting stay cheap.
+    # Other keys group on the filled text, where NULL and "Unknown" merge.
+    native = {c for c in key_cols if isinstance(types[c], _NATIVE_KEY_TYPES) and c not in rules}
+    work = df.select(*[(F.col(c) if c in native else fill(c)).alias(key_alias[c]) for c in key_cols], *rest)
+
+    def key_out(c: str) -> Column:
+        return fill(c, F.col(key_alias[c])) if c in native else F.col(key_alias[c])
+
     if rest:
         order = [c for c in rest if _orderable(types[c])]
         keep = F.struct(*[F.col(c) for c in rest])
@@ -172,9 +184,9 @@ def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule
         grouped = work.groupBy(*key_alias.values()).agg(
             F.min_by(keep, rank).alias("_keep"), F.min(rank).alias("_rank"))
         out = grouped.select(*[
-            F.col(key_alias[c]).alias(n) if c in key_alias else fill(c, F.col("_keep")[c]).alias(n)
+            key_out(c).alias(n) if c in key_alias else fill(c, F.col("_keep")[c]).alias(n)
             for c, n in zip(df.columns, names)
         ], *([F.col("_rank")] if keep_rank else []))
     else:
-        out = work.distinct().select(*[F.col(key_alias[c]).alias(n) for c, n in zip(df.columns, names)])
+        out = work.distinct().select(*[key_out(c).alias(n) for c, n in zip(df.columns, names)])
     return stamp(out, at)
