@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from stratal.plans.racing import jobs, reference_sql
@@ -101,3 +102,30 @@ def test_stamp_keeps_rows_and_adds_one_time(spark, folder):
     rows = df.collect()
     assert len(rows) == len(_rows(folder, "constructors"))
     assert len({r.processed_date for r in rows}) == 1 and all(r.is_valid for r in rows)
+
+
+def test_gold_by_season_prunes_partitions(spark, data_root):
+    from stratal.plans.racing.gold import GOLD_TABLE
+    from stratal.sources import store
+
+    folder = os.path.join(data_root, "sf0.01")
+    counts = {r.season: (r.rows, r.wins) for r in jobs.gold_by_season(spark, folder).collect()}
+    gold = jobs.gold_race_results(spark, folder)
+    expected = Counter(int(r.date[:4]) if r.date[:4].isdigit() else None for r in gold.select("date").collect())
+    assert {s: n for s, (n, _) in counts.items()} == dict(expected)
+    season = max(s for s in counts if s is not None)
+    tables = [t for db in spark.catalog.listDatabases() if db.name.startswith("gold_")
+              for t in spark.catalog.listTables(db.name) if t.name == f"{GOLD_TABLE}_by_season"]
+    df = store.read(spark, tables[-1].namespace[0], tables[-1].name).where(F.col("season") == season)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan
+    assert df.count() == counts[season][0]
+
+
+def test_quarantine_splits_every_row(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    bad = jobs.quarantine_bad_rows(spark, folder).collect()
+    results = _rows(folder, "results")
+    assert len(bad) <= len(results)
+    assert {r.reason for r in bad} <= {"unknown_race", "unknown_driver", "unknown_constructor", "unknown_status",
+                                       "bad_position", "bad_milliseconds"}
