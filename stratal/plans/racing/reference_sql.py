@@ -522,6 +522,7 @@ def all_queries() -> dict[str, str]:
         "pit_stop_summary", "lap_time_summary", "fastest_lap_per_race", "circuit_lap_records",
         "overtakes_per_race", "laps_led", "gap_to_leader", "lap_time_outliers", "lap_time_consistency",
         "qualifying_best_times", "finish_from_grid_fit", "race_time_parse", "stint_lengths",
+        "teammate_components",
     ]
     return {n: globals()[n.upper()] for n in names}
 
@@ -662,3 +663,23 @@ _LAYER_NAMES = [
 def layer_queries() -> dict[str, str]:
     """Reference SQL for the layer, profile and audit jobs, keyed by job name."""
     return {n: globals()[n.upper()] for n in _LAYER_NAMES}
+
+
+# Reachability closure: fine for checking at test scale (it grows with the square of a component).
+TEAMMATE_COMPONENTS = """
+WITH RECURSIVE cars AS (
+  SELECT DISTINCT raceId, constructorId, driverId FROM results WHERE driverId IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.driverId AS src, b.driverId AS dst
+  FROM cars a JOIN cars b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+), vertices AS (
+  SELECT DISTINCT driverId AS id FROM cars
+), reach(id, other) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT r.id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+), comp AS (
+  SELECT id, min(other) AS component FROM reach GROUP BY id
+)
+SELECT id AS driverId, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

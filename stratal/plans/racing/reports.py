@@ -105,8 +105,7 @@ def refresh_reports(spark, gold: DataFrame, layer: str) -> DataFrame:
     cached = gold.persist()
     try:
         frames = report_frames(cached)
-        for name, df in frames.items():
-            store.overwrite(df, layer, name)
+        store.for_each(list(frames), lambda name: store.overwrite(frames[name], layer, name))
     finally:
         cached.unpersist()
     return store.row_counts(spark, layer, list(frames), name_col="report_name")
