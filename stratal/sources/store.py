@@ -20,15 +20,26 @@ from pyspark.sql import functions as F
 DEFAULT_FORMAT = "parquet"
 # Independent per-table writes are submitted as concurrent Spark jobs; the
 # scheduler interleaves their tasks, so small tables do not wait for large ones.
+# The session setting below overrides the default.
 DEFAULT_PARALLEL_WRITES = 4
+PARALLEL_WRITES_CONF = "spark.stratal.parallelWrites"
 
 
-def for_each(items: Iterable, action: Callable, workers: int = DEFAULT_PARALLEL_WRITES) -> list:
+def parallel_writes() -> int:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return DEFAULT_PARALLEL_WRITES
+    return int(spark.conf.get(PARALLEL_WRITES_CONF, str(DEFAULT_PARALLEL_WRITES)))
+
+
+def for_each(items: Iterable, action: Callable, workers: int | None = None) -> list:
     """Apply ``action`` to every item, running up to ``workers`` Spark jobs at once.
 
-    Results come back in input order; the first failure is raised after the
-    others have finished.
+    ``workers`` defaults to the session's ``spark.stratal.parallelWrites``
+    (4).  Results come back in input order; the first failure is raised after
+    the others have finished.
     """
+    workers = parallel_writes() if workers is None else workers
     items = list(items)
     if workers <= 1 or len(items) <= 1:
         return [action(i) for i in items]
