@@ -135,14 +135,17 @@ def stamp(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
 
 def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule] = (),
             label: str = UNKNOWN, at: _dt.datetime | None = None,
-            keep_rank: bool = False) -> DataFrame:
+            keep_rank: bool = False, keep_types: bool = False) -> DataFrame:
     """Silver form of a table.
 
     Every scalar column becomes text with the missing-value fill (sentinel
     rules first), names are lower-cased, one row is kept per *filled* key (the
     survivor is ranked on the original values), and the audit stamp is added.
     With ``keep_rank`` the survivor's ranking struct is kept as ``_rank`` so
-    that later batches can be merged by the same rule.
+    that later batches can be merged by the same rule.  With ``keep_types``
+    only text columns and columns under a sentinel rule are filled; other
+    columns keep their type (and their NULLs), so joins on numeric keys stay
+    numeric.
     """
     names = lower_names(df.columns)
     rules = {r.column: r for r in sentinels}
@@ -150,7 +153,8 @@ def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule
 
     def fill(col_name: str, source: Column | None = None) -> Column:
         dtype = types[col_name]
-        if not is_atomic(dtype):
+        if not is_atomic(dtype) or (keep_types and col_name not in rules
+                                    and not isinstance(dtype, T.StringType)):
             return F.col(col_name) if source is None else source
         if source is None:
             return filled_text(col_name, dtype, label, rules.get(col_name))

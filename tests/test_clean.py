@@ -87,3 +87,13 @@ def test_stamp_without_time_uses_one_time_per_run(spark):
     df = spark.range(5)
     out = clean.stamp(df).collect()
     assert len({r.processed_date for r in out}) == 1
+
+
+def test_conform_can_keep_native_types(spark):
+    df = spark.createDataFrame([(1, None, None, 5), (1, "a", NA, 4), (None, None, None, None)],
+                               "id bigint, name string, position string, laps int")
+    out = clean.conform(df, ["id"], [RULE], keep_types=True)
+    assert dict(out.dtypes)["id"] == "bigint" and dict(out.dtypes)["laps"] == "int"
+    rows = {(r.id, r.name, r.position, r.laps) for r in out.collect()}
+    # id 1 keeps the row with name 'a' (non-NULL first); the NULL id stays NULL as its own group.
+    assert rows == {(1, "a", "DNF", 4), (None, "Unknown", "DNF", None)}
