@@ -123,13 +123,17 @@ def publish(df: DataFrame, layer: str, table: str, layer_location: str,
     Earlier version folders are kept; retention is left to the operator.
     Returns the version's path.
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(f"{layer}.{table}"):
+        if spark.catalog.getTable(f"{layer}.{table}").tableType == "MANAGED":
+            # Dropping a managed table would delete files this call did not write.
+            raise ValueError(f"{layer}.{table} is a managed table; publish only replaces published tables")
     version = f"{layer_location.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
     out = df.orderBy(*sort_by) if sort_by else df
     writer = out.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
-    spark = df.sparkSession
     name = f"{_quote(layer)}.{_quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")

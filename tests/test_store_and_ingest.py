@@ -83,3 +83,11 @@ def test_declared_schema_read_quarantines_bad_values(spark, tmp_dir):
     good, bad = files.read_csv_declared(spark, path, schema)
     assert sorted(tuple(r) for r in good.collect()) == [(1, 5, "a"), (2, None, "\\N")]
     assert [r.reason for r in bad.collect()] == ["bad n"]
+
+
+def test_publish_refuses_to_replace_a_managed_table(spark):
+    layers = fresh_layers(spark)
+    store.overwrite(spark.createDataFrame([(1,)], "v int"), layers.gold, "m")
+    with pytest.raises(ValueError, match="managed"):
+        store.publish(spark.createDataFrame([(2,)], "v int"), layers.gold, "m", layers.location(layers.gold))
+    assert [r.v for r in store.read(spark, layers.gold, "m").collect()] == [1]
