@@ -418,3 +418,8 @@ def driver_pace_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers clustered by lap-time profile relative to race pace (k-means)."""
     t = load(spark, folder, ["lap_times", "results"])
     return models.pace_clusters(t["lap_times"], t["results"])
+
+
+def constructor_nationality_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The nationality profile of the gold table, by constructor instead of driver."""
+    return reports.constructor_nationality_stats(_gold(spark, folder))

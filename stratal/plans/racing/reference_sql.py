@@ -522,7 +522,7 @@ def all_queries() -> dict[str, str]:
         "pit_stop_summary", "lap_time_summary", "fastest_lap_per_race", "circuit_lap_records",
         "overtakes_per_race", "laps_led", "gap_to_leader", "lap_time_outliers", "lap_time_consistency",
         "qualifying_best_times", "finish_from_grid_fit", "race_time_parse", "stint_lengths",
-        "teammate_components",
+        "teammate_components", "constructor_nationality_stats",
     ]
     return {n: globals()[n.upper()] for n in names}
 
@@ -683,3 +683,15 @@ WITH RECURSIVE cars AS (
 )
 SELECT id AS driverId, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+CONSTRUCTOR_NATIONALITY_STATS = GOLD_ROWS + """
+, per_nationality AS (
+  SELECT constructor_nationality, count(*) FILTER (WHERE race_position = '1') AS wins,
+         count(DISTINCT constructor_name) AS constructor_count
+  FROM gold GROUP BY constructor_nationality
+)
+SELECT constructor_nationality, wins, constructor_count, wins / constructor_count AS wins_per_constructor
+FROM per_nationality WHERE constructor_count > 0
+ORDER BY wins DESC, constructor_nationality
+"""

@@ -109,3 +109,9 @@ def refresh_reports(spark, gold: DataFrame, layer: str) -> DataFrame:
     finally:
         cached.unpersist()
     return store.row_counts(spark, layer, list(frames), name_col="report_name")
+
+
+def constructor_nationality_stats(gold: DataFrame) -> DataFrame:
+    """Wins, distinct constructors and wins per constructor for every constructor nationality."""
+    return metrics.group_profile(gold, "constructor_nationality", _win(), F.col("constructor_name"),
+                                 names=("wins", "constructor_count", "wins_per_constructor"))
