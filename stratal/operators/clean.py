@@ -6,8 +6,8 @@
 * ``stamp``            - processing time and validity flag
 * ``conform``          - all of the above in the order the silver layer applies them
 
-Deduplication is an aggregation (``min_by`` over a ranking struct), not a
-window: map-side partial aggregation collapses repeats of a hot key before
+Deduplication is an aggregation (``min`` over a struct of the non-key values
+ranked ascending with NULLs last), not a window: map-side partial aggregation collapses repeats of a hot key before
 the shuffle, so a key holding a large share of rows never lands whole in one
 task, and the survivor does not depend on file order or partitioning.
 """
@@ -120,6 +120,12 @@ def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = Non
         return df.select(*key_cols).distinct().select(*df.columns)
     if order is None:
         order = [c for c in rest if _orderable(df.schema[c].dataType)]
+    if list(order) == rest:
+        # The ranking struct already holds every value: one min() carries each column once.
+        best = df.groupBy(*key_cols).agg(F.min(_ranking(rest)).alias("_best"))
+        return best.select(*[
+            F.col(c) if c in key_cols else F.col("_best")[f"v{rest.index(c)}"].alias(c) for c in df.columns
+        ])
     keep = F.struct(*[F.col(c) for c in rest])
     survivors = df.groupBy(*key_cols).agg(F.min_by(keep, _ranking(order)).alias("_keep"))
     return survivors.select(*[
@@ -183,12 +189,23 @@ def conform(df: DataFrame, keys: Sequence[str], sentinels: Sequence[SentinelRule
 
     if rest:
         order = [c for c in rest if _orderable(types[c])]
-        keep = F.struct(*[F.col(c) for c in rest])
         rank = _ranking(order)
-        grouped = work.groupBy(*key_alias.values()).agg(
-            F.min_by(keep, rank).alias("_keep"), F.min(rank).alias("_rank"))
+        if order == rest:
+            # Every value sits in the ranking struct, so one min() yields the
+            # survivor and its rank, carrying each column once.
+            grouped = work.groupBy(*key_alias.values()).agg(F.min(rank).alias("_rank"))
+
+            def value(c: str) -> Column:
+                return F.col("_rank")[f"v{rest.index(c)}"]
+        else:
+            keep = F.struct(*[F.col(c) for c in rest])
+            grouped = work.groupBy(*key_alias.values()).agg(
+                F.min_by(keep, rank).alias("_keep"), F.min(rank).alias("_rank"))
+
+            def value(c: str) -> Column:
+                return F.col("_keep")[c]
         out = grouped.select(*[
-            key_out(c).alias(n) if c in key_alias else fill(c, F.col("_keep")[c]).alias(n)
+            key_out(c).alias(n) if c in key_alias else fill(c, value(c)).alias(n)
             for c, n in zip(df.columns, names)
         ], *([F.col("_rank")] if keep_rank else []))
     else:
