@@ -97,3 +97,14 @@ def test_conform_can_keep_native_types(spark):
     rows = {(r.id, r.name, r.position, r.laps) for r in out.collect()}
     # id 1 keeps the row with name 'a' (non-NULL first); the NULL id stays NULL as its own group.
     assert rows == {(1, "a", "DNF", 4), (None, "Unknown", "DNF", None)}
+
+
+def test_fast_and_general_survivor_paths_agree(spark):
+    rows = [(1, 5, "b"), (1, 3, None), (1, 3, "a"), (2, None, "z"), (2, 7, "y")]
+    df = spark.createDataFrame(rows, "k int, a int, b string")
+    fast = {tuple(r) for r in clean.dedupe(df, ["k"]).collect()}
+    general = {tuple(r) for r in clean.dedupe(df, ["k"], order=["a", "b"]).collect()}
+    assert fast == general == {(1, 3, "a"), (2, 7, "y")}
+    with_map = df.withColumn("m", F.create_map(F.lit("x"), F.col("a")))
+    out = {(r.k, r.a, r.b) for r in clean.dedupe(with_map, ["k"]).collect()}
+    assert out == fast
