@@ -33,7 +33,7 @@ from stratal.llm.common import text_slices
 SPACE = "▁"
 SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 # Segments and piece pairs that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def read_model(path: str | None = None) -> bytes:
