@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--root", required=True, help="storage root of the layer namespaces")
     r.add_argument("--name", default="main", help="suffix of the layer namespace names")
     r.add_argument("--fail-on-audit", action="store_true")
+    r.add_argument("--standings", action="store_true", help="the championship-standing feeds are delivered too")
+    r.add_argument("--format", default="parquet", help="table format of all layers")
     j = sub.add_parser("job", help="run one job on a folder of NAME.parquet tables")
     j.add_argument("name", choices=job_names())
     j.add_argument("--tables", required=True)
@@ -52,8 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("stratal").getOrCreate()
     if args.command == "refresh":
         layers = Layers.under(args.root.rstrip("/"), args.name)
-        refresh(spark, args.landing, layers)
-        audit_all_layers(spark, layers, fail=args.fail_on_audit).show(200, truncate=False)
+        refresh(spark, args.landing, layers, include_standings=args.standings, fmt=args.format)
+        audit_all_layers(spark, layers, fail=args.fail_on_audit, include_standings=args.standings).show(200, truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -21,8 +21,8 @@ from stratal.plans.racing.tables import registry
 from stratal.sources import store
 
 HIDDEN = (merge.RANK, merge.BUCKET)
-# Result ids grow with arrival, so range buckets keep each batch's rewrite to
-# the few buckets its ids fall in (late rows land in recent buckets too).
+# New results have neighbouring ids and so rewrite few buckets.  Late rows may lie
+# anywhere in the id range and then rewrite every bucket they fall in.
 RESULT_BUCKET_WIDTH = 100_000
 
 

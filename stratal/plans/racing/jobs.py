@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stratal.functions.text import UNKNOWN
 from stratal.operators import clean, quality
 from stratal.operators.enrich import Lookup, denormalize
-from stratal.plans.racing import analyses, audits, incremental, models, reports
-from stratal.plans.racing.gold import GOLD_TABLE, gold_from_tables, silver_tables
+from stratal.plans.racing import analyses, audits, careers, incremental, models, reports
+from stratal.plans.racing.gold import GOLD_COLUMNS, GOLD_TABLE, gold_from_tables, silver_tables
 from stratal.plans.racing.refresh import build_gold, build_silver, prepare_layers, promote_bronze
 from stratal.plans.racing.tables import (
     GOLD_SOURCES, POSITION_RULE, RELATIONS, SOURCE_TABLES, load, load_one, registry,
@@ -91,7 +91,7 @@ def gold_by_season(spark: SparkSession, folder: str) -> DataFrame:
     season = F.substring("date", 1, 4).try_cast("int")
     gold = _gold(spark, folder).withColumn("season", season)
     store.publish(gold, layers.gold, f"{GOLD_TABLE}_by_season", layers.location(layers.gold),
-                  partition_by=["season"], sort_by=["season", "date"])
+                  partition_by=["season"], sort_by=["season", *GOLD_COLUMNS])
     stored = store.read(spark, layers.gold, f"{GOLD_TABLE}_by_season")
     return stored.groupBy("season").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -423,3 +423,22 @@ def driver_pace_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def constructor_nationality_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The nationality profile of the gold table, by constructor instead of driver."""
     return reports.constructor_nationality_stats(_gold(spark, folder))
+
+
+# ---------------------------------------------------------------- careers and documents
+
+def standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Championship tables computed from results against the delivered ones."""
+    names = ("results", "sprint_results", "races", "driver_standings", "constructor_standings")
+    return careers.standings_reconciliation(**load(spark, folder, names))
+
+
+def driver_team_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unbroken spell of a driver with one constructor."""
+    return careers.driver_team_spells(**load(spark, folder, ("results", "races")))
+
+
+def race_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested document per race."""
+    names = ("races", "circuits", "results", "drivers", "constructors", "qualifying", "lap_times", "pit_stops")
+    return careers.race_documents(**load(spark, folder, names))

@@ -9,10 +9,12 @@ whatever raw holds, and gold only changes once a complete version exists.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratal.plans.racing.gold import GOLD_TABLE, race_results
+from stratal.plans.racing.gold import GOLD_COLUMNS, GOLD_TABLE, race_results
 from stratal.plans.racing.tables import GOLD_SOURCES, registry
 from stratal.operators.clean import conform
 from stratal.sources import store
@@ -26,18 +28,18 @@ def prepare_layers(spark: SparkSession, layers: Layers) -> None:
         store.ensure_layer(spark, layer, layers.location(layer) if layers.root else None)
 
 
-def land(spark: SparkSession, folder: str, layers: Layers) -> LandingReport:
+def land(spark: SparkSession, folder: str, layers: Layers, fmt: str = store.DEFAULT_FORMAT) -> LandingReport:
     return ingest_folder(spark, folder, layers.raw,
-                         layers.location(layers.raw) if layers.root else None)
+                         layers.location(layers.raw) if layers.root else None, fmt)
 
 
-def promote_bronze(spark: SparkSession, layers: Layers) -> list[str]:
+def promote_bronze(spark: SparkSession, layers: Layers, fmt: str = store.DEFAULT_FORMAT) -> list[str]:
     return store.promote_layer(spark, layers.raw, layers.bronze,
-                               layers.location(layers.bronze) if layers.root else None)
+                               layers.location(layers.bronze) if layers.root else None, fmt)
 
 
 def build_silver(spark: SparkSession, layers: Layers, include_standings: bool = False,
-                 at: _dt.datetime | None = None) -> list[str]:
+                 at: _dt.datetime | None = None, fmt: str = store.DEFAULT_FORMAT) -> list[str]:
     """Conform every registered bronze table into silver; unregistered tables are skipped."""
     reg = registry(include_standings)
     built = [n for n in store.permanent_tables(spark, layers.bronze) if n in reg]
@@ -45,25 +47,44 @@ def build_silver(spark: SparkSession, layers: Layers, include_standings: bool =
     def build(name: str) -> None:
         spec = reg[name]
         silver = conform(store.read(spark, layers.bronze, name), spec.keys, spec.sentinels, at=at)
-        store.overwrite(silver, layers.silver, name)
+        store.overwrite(silver, layers.silver, name, fmt)
 
     store.for_each(built, build)
     return built
 
 
-def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
+def build_gold(spark: SparkSession, layers: Layers, fmt: str = store.DEFAULT_FORMAT) -> DataFrame:
     """Publish the gold race-results table, sorted by date, and return it."""
     silver = {n: store.read(spark, layers.silver, n) for n in GOLD_SOURCES}
     location = layers.location(layers.gold) if layers.root else spark.conf.get("spark.sql.warehouse.dir")
-    store.publish(race_results(silver), layers.gold, GOLD_TABLE, location, sort_by=["date"])
+    # The date comes first; the other columns let many rows of one date spread over tasks.
+    store.publish(race_results(silver), layers.gold, GOLD_TABLE, location, fmt, sort_by=GOLD_COLUMNS)
     return store.read(spark, layers.gold, GOLD_TABLE)
 
 
 def refresh(spark: SparkSession, folder: str, layers: Layers,
-            at: _dt.datetime | None = None) -> DataFrame:
-    """Run the whole refresh on a landing folder and return the gold table."""
+            at: _dt.datetime | None = None, include_standings: bool = False,
+            fmt: str = store.DEFAULT_FORMAT) -> DataFrame:
+    """Run the whole refresh on a landing folder and return the gold table.
+
+    ``include_standings`` also builds silver for the two championship-standing feeds,
+    and ``fmt`` is the table format of all layers.
+    """
     prepare_layers(spark, layers)
-    land(spark, folder, layers)
-    promote_bronze(spark, layers)
-    build_silver(spark, layers, at=at)
-    return build_gold(spark, layers)
+    land(spark, folder, layers, fmt)
+    promote_bronze(spark, layers, fmt)
+    build_silver(spark, layers, include_standings, at, fmt)
+    return build_gold(spark, layers, fmt)
+
+
+def stored_tables(spark: SparkSession, layers: Layers) -> DataFrame:
+    """(layer, table_name, format, rows) of every stored table of the four layers."""
+    frames = []
+    for label, layer in zip(("raw", "bronze", "silver", "gold"), (layers.raw, layers.bronze, layers.silver, layers.gold)):
+        names = store.permanent_tables(spark, layer)
+        kinds = [(n, next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{n}").collect()
+                          if r.col_name == "Provider").lower()) for n in names]
+        formats = spark.createDataFrame(kinds, "table_name string, format string")
+        frames.append(store.row_counts(spark, layer, names).join(F.broadcast(formats), "table_name")
+                      .select(F.lit(label).alias("layer"), "table_name", "format", "rows"))
+    return reduce(DataFrame.unionByName, frames)

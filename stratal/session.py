@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,7 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
     is.  A local session without one gets a fresh temporary folder, so that
-    tests and single-machine runs work without configuration.
+    tests and single-machine runs work without configuration; a cluster session
+    without one is refused, since executors do not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="stratal-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

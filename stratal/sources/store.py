@@ -4,8 +4,8 @@ A layer is a catalog namespace with its own storage location.  Raw tables
 are appended to (a rerun duplicates rows, by design), bronze and silver
 tables are overwritten, and the gold table is *published*: written to a new
 version folder and then pointed at, so readers never see a half-written
-table.  Writes go through ``saveAsTable``, which matches appended columns by
-name and rejects incompatible types.
+table.  Appended columns are matched by name, and a batch that the table's
+types cannot hold without loss is rejected as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
 # Independent per-table writes are submitted as concurrent Spark jobs; the
@@ -64,8 +65,36 @@ def table_exists(spark: SparkSession, layer: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{layer}.{table}")
 
 
+_WHOLE_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
+
+def keeps_values(source: T.DataType, target: T.DataType) -> bool:
+    """Whether every value of one simple type can be stored in another unchanged."""
+    a, b = source.simpleString(), target.simpleString()
+    if a == b or isinstance(source, T.NullType) or isinstance(target, T.StringType):
+        return True
+    if isinstance(target, T.DecimalType):
+        whole = (source.precision - source.scale if isinstance(source, T.DecimalType) else _WHOLE_DIGITS.get(a, 99))
+        return whole <= target.precision - target.scale and getattr(source, "scale", 0) <= target.scale
+    if a in _WHOLE_DIGITS and b in _WHOLE_DIGITS:
+        return _WHOLE_DIGITS[a] <= _WHOLE_DIGITS[b]
+    return (a, b) in {("float", "double"), ("int", "double"), ("smallint", "double"), ("tinyint", "double"),
+                      ("smallint", "float"), ("tinyint", "float"), ("date", "timestamp"), ("date", "timestamp_ntz")}
+
+
 def append(df: DataFrame, layer: str, table: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Append rows, creating the table if absent.  Columns are matched by name."""
+    """Append rows, creating the table if absent.  Columns are matched by name.
+
+    Raises ``ValueError`` and writes nothing if a column's values might not fit the table's type.
+    """
+    if table_exists(df.sparkSession, layer, table):
+        held = {f.name.lower(): f.dataType for f in read(df.sparkSession, layer, table).schema.fields}
+        lossy = [f"{f.name} ({f.dataType.simpleString()} into {held[f.name.lower()].simpleString()})"
+                 for f in df.schema.fields if f.name.lower() in held
+                 and not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+                 and not keeps_values(f.dataType, held[f.name.lower()])]
+        if lossy:
+            raise ValueError(f"{layer}.{table} cannot hold these columns without loss: {', '.join(lossy)}")
     df.write.format(fmt).mode("append").saveAsTable(f"{layer}.{table}")
 
 
@@ -99,7 +128,9 @@ def snapshot(spark: SparkSession, source: str, target: str, fmt: str = DEFAULT_F
 
 
 def permanent_tables(spark: SparkSession, layer: str) -> list[str]:
-    """Names of the non-temporary tables of a layer, sorted."""
+    """Names of the non-temporary tables of a layer, sorted; none if the layer does not exist."""
+    if not spark.catalog.databaseExists(layer):
+        return []
     return sorted(t.name for t in spark.catalog.listTables(layer) if not t.isTemporary)
 
 
@@ -117,15 +148,19 @@ def publish(df: DataFrame, layer: str, table: str, layer_location: str,
             sort_by: Sequence[str] = ()) -> str:
     """Write a new version of a table, then point the catalog entry at it.
 
-    The data is complete on storage before the table is re-pointed, so a
-    failure part-way leaves the previous version readable.  ``sort_by``
-    range-partitions and sorts the rows, so files hold consecutive ranges.
+    The data is complete on storage before the existing entry is re-pointed in
+    one catalog change, so a failure at any step leaves the previous version readable.
+    (Only a version with other columns is dropped and created anew.)  A partitioned
+    version is published as a view of its folder, whose partitions Spark finds by
+    itself.  ``sort_by`` range-partitions and sorts the rows, so files hold consecutive
+    ranges; name enough columns that no single value of the first fills a partition.
     Earlier version folders are kept; retention is left to the operator.
     Returns the version's path.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(f"{layer}.{table}"):
-        if spark.catalog.getTable(f"{layer}.{table}").tableType == "MANAGED":
+        kind = spark.catalog.getTable(f"{layer}.{table}").tableType
+        if kind == "MANAGED":
             # Dropping a managed table would delete files this call did not write.
             raise ValueError(f"{layer}.{table} is a managed table; publish only replaces published tables")
     version = f"{layer_location.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
@@ -135,10 +170,17 @@ def publish(df: DataFrame, layer: str, table: str, layer_location: str,
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
     name = f"{_quote(layer)}.{_quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{version}`")
+        return version
+    written = spark.read.format(fmt).load(version).schema.simpleString()
+    if table_exists(spark, layer, table):
+        if spark.table(f"{layer}.{table}").schema.simpleString() == written:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(f"{layer}.{table}")
+            return version
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")
     return version
 
 
