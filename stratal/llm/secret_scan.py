@@ -55,7 +55,7 @@ def scope_join(parts: list[Span], others: list[Span], breaks: list[int]) -> list
     found = []
     for start, end in parts:
         k = bisect_left(breaks, start)
-        low = max(start - REACH, breaks[k - 1] if k else 0)
+        low = max(start - REACH, breaks[k - 1] + 1 if k else 0)
         high = min(end + REACH, breaks[k] if k < len(breaks) else end + REACH)
         after = bisect_left(starts, end)
         before = bisect_right(ends, start) - 1
