@@ -31,8 +31,3 @@ def as_text(column: Column | str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
-
-
-def digits_only(column: Column) -> Column:
-    """True when the text is one or more decimal digits."""
-    return column.rlike(r"^[0-9]+$")

@@ -78,11 +78,3 @@ def ols_score(train: DataFrame, test: DataFrame, x: str, y: str) -> DataFrame:
     )
     out = attach_one_row(fit, errors)
     return out.select("train_rows", "test_rows", "intercept", "slope", "test_rmse", "baseline_rmse")
-
-
-def grouped_correlation(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group: number of pairs and Pearson's r."""
-    return df.groupBy(*keys).agg(
-        F.regr_count(F.col(y), F.col(x)).alias("pairs"),
-        pearson_r(F.col(y).cast("double"), F.col(x).cast("double")).alias("r"),
-    )

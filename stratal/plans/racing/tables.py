@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +76,3 @@ def load(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES)
 
 def load_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def keys_of(name: str) -> tuple[str, ...]:
-    return spec(name).keys
-
-
-def with_specs(tables: Mapping[str, DataFrame]) -> list[tuple[TableSpec, DataFrame]]:
-    reg = registry(include_standings=True)
-    return [(reg[n], df) for n, df in tables.items() if n in reg]
