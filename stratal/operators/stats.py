@@ -8,7 +8,6 @@ one-row fit, which has a proven size of one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
