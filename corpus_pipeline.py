@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratal.llm import piece_codec
-from stratal.llm.common import broadcast_below
+from stratal.llm.common import broadcast_below, free_name, materialized
 from stratal.llm.line_dedup import remove_boilerplate
 from stratal.llm.quality_rules import judge_quality
 from stratal.llm.simhash_dedup import near_duplicates
@@ -22,14 +22,19 @@ from stratal.session import scratch_dir
 BROADCAST_IDS = 1_000_000
 
 
-def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """The documents whose id is not among the removed ones."""
-    return docs.join(broadcast_below(removed.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, removed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose key is not among the removed ones."""
+    return docs.join(broadcast_below(removed.select(key), BROADCAST_IDS), key, "left_anti")
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the fixed limits or are outliers of their language and source."""
-    return without(docs, judge_quality(docs).where("not kept"))
+    """Drop documents that fail the fixed limits or are outliers of their language and source.
+
+    Each row is judged by its own text, also where several rows share an id or have none.
+    """
+    key = free_name(docs, "_row_key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("content")))
+    return without(keyed, judge_quality(keyed, id_col=key).where("not kept"), key).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +44,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document of the smallest id of each near-duplicate group.
+
+    Of repeated rows one stays.  Rows that share an id but not the text all stay, as do rows without an id.
+    """
+    groups = materialized(near_duplicates(docs))
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = broadcast_below(repeated, BROADCAST_IDS)
+    first = without(docs, groups.where("doc_id <> component_id"))
+    single = first.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

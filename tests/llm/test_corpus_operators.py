@@ -181,3 +181,15 @@ def test_pipeline_keeps_the_document_columns(spark, data_root):
         assert stage(spark, docs, folder).columns == docs.columns
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.run(spark, folder).where("size(token_ids) > 0").count() > 50
+
+
+def test_pipeline_stages_judge_repeated_ids_row_by_row(spark):
+    rng = random.Random(6)
+    texts = [words(rng, 200) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, "too short"), (4, texts[2]), (4, texts[3]),
+            (None, "too short"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], DOCS)
+    good = corpus_pipeline.reject_low_quality(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in good.collect()) == sorted(r for r in rows if len(r[1] or "") > 20)
+    first = corpus_pipeline.drop_near_duplicates(spark, good, "")
+    assert sorted((r.doc_id, r.text) for r in first.collect()) == sorted([(1, texts[0]), (3, texts[1]), (4, texts[2]), (4, texts[3])])
