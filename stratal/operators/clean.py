@@ -133,6 +133,21 @@ def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = Non
     ])
 
 
+def deciding_columns(df: DataFrame, keys: Sequence[str], needed: Sequence[str]) -> DataFrame:
+    """``df`` with only the columns that decide the ``needed`` ones when one row is kept per key.
+
+    The survivor is the smallest row in table order, so its leading values are the smallest
+    leading values: columns behind the last needed one change nothing and need no shuffle.
+    If a needed column has no order, all columns stay.
+    """
+    key_cols, wanted = resolve_columns(df, keys), resolve_columns(df, needed)
+    if not all(_orderable(df.schema[c].dataType) for c in wanted if c not in key_cols):
+        return df
+    ranked = [c for c in df.columns if c not in key_cols and _orderable(df.schema[c].dataType)]
+    last = max((ranked.index(c) for c in wanted if c not in key_cols), default=-1)
+    return df.select(*[c for c in df.columns if c in key_cols or c in ranked[:last + 1]])
+
+
 def stamp(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Append ``processed_date`` (run time, or ``at``) and ``is_valid`` (true)."""
     when = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

@@ -4,6 +4,9 @@ Every operator returns a lazy DataFrame.  Top-k sorts by the measure and
 then by the group columns, so ties at the cut-off are resolved the same way
 on every run; Spark plans ``orderBy(...).limit(k)`` as a partial top-k per
 task followed by a final merge of k rows per task.
+
+Counting operators take a ``weight``, the number of rows that a row stands for,
+so that they work on counted groups as on the rows themselves.
 """
 
 from __future__ import annotations
@@ -14,6 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+ONE = 1
+
+
+def tally(where: Column, weight: Column | int = ONE) -> Column:
+    """Aggregate: the number of rows that match ``where``."""
+    return F.sum(F.when(where, weight).otherwise(0))
+
+
 def top_k(df: DataFrame, measure: str, k: int, ties: Sequence[str],
           nulls_last: bool = True) -> DataFrame:
     """The k rows with the largest ``measure``, ties broken by ``ties`` ascending."""
@@ -22,9 +33,9 @@ def top_k(df: DataFrame, measure: str, k: int, ties: Sequence[str],
 
 
 def top_by_count(df: DataFrame, keys: Sequence[str], where: Column, k: int,
-                 measure: str = "count") -> DataFrame:
+                 measure: str = "count", weight: Column | int = ONE) -> DataFrame:
     """Count rows matching ``where`` per group and keep the k largest groups."""
-    counts = df.where(where).groupBy(*keys).agg(F.count(F.lit(1)).alias(measure))
+    counts = df.where(where).groupBy(*keys).agg(tally(F.lit(True), weight).alias(measure))
     return top_k(counts, measure, k, keys)
 
 
@@ -40,7 +51,8 @@ def rate_by_group(df: DataFrame, keys: Sequence[str], numerator: Column,
 
 
 def group_profile(df: DataFrame, key: str, hit: Column, member: Column,
-                  names: tuple[str, str, str] = ("wins", "driver_count", "wins_per_driver")) -> DataFrame:
+                  names: tuple[str, str, str] = ("wins", "driver_count", "wins_per_driver"),
+                  weight: Column | int = ONE) -> DataFrame:
     """Per group: matching rows, distinct members and matches per member.
 
     One aggregate replaces the join of two aggregates over the same table;
@@ -49,7 +61,7 @@ def group_profile(df: DataFrame, key: str, hit: Column, member: Column,
     """
     hits, members, ratio = names
     agg = df.groupBy(key).agg(
-        F.count_if(hit).alias(hits),
+        tally(hit, weight).alias(hits),
         F.count_distinct(member).alias(members),
     )
     return (agg.where(F.col(members) > 0)

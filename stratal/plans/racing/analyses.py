@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratal.functions.text import NA_TOKEN
 from stratal.functions.times import gap_to_ms, lap_time_to_ms, race_time_to_ms
-from stratal.operators.clean import dedupe
+from stratal.operators.clean import deciding_columns, dedupe
 from stratal.operators.graph import component_sizes, connected_components, star_edges
 from stratal.operators.stats import ols_score, pearson_r
 from stratal.operators.windows import chunked_running_sum, rank_by_levels
@@ -24,9 +24,12 @@ from stratal.operators.windows import chunked_running_sum, rank_by_levels
 FINISHED_STATUS = r"^(Finished|\+[0-9]+ Laps?)$"
 
 
-def unique_results(results: DataFrame) -> DataFrame:
-    """Results with one deterministic survivor per resultId."""
-    return dedupe(results, ["resultId"])
+def unique_results(results: DataFrame, *used: str) -> DataFrame:
+    """Results with one deterministic survivor per resultId.
+
+    Naming the columns ``used`` spares those behind them the shuffle.
+    """
+    return dedupe(deciding_columns(results, ["resultId"], used or results.columns), ["resultId"])
 
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def is_finished(status_col) -> F.Column:
 # --------------------------------------------------------------------------
 
 def _season_results(results: DataFrame, races: DataFrame) -> DataFrame:
-    return unique_results(results).join(races.select("raceId", "year", "round"), "raceId", "inner")
+    used = ("raceId", "driverId", "constructorId", "position", "points")
+    return unique_results(results, *used).join(races.select("raceId", "year", "round"), "raceId", "inner")
 
 
 def season_driver_standings(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -87,7 +91,8 @@ def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
 
 
 def driver_career_summary(drivers: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
-    res = unique_results(results).join(races.select("raceId", "year"), "raceId", "left")
+    res = (unique_results(results, "raceId", "driverId", "position", "points")
+           .join(races.select("raceId", "year"), "raceId", "left"))
     totals = res.groupBy("driverId").agg(
         F.count(F.lit(1)).alias("starts"),
         F.count_if(F.col("position") == F.lit("1")).alias("wins"),
@@ -108,7 +113,7 @@ def driver_career_summary(drivers: DataFrame, results: DataFrame, races: DataFra
 
 
 def grid_to_finish_gain(results: DataFrame) -> DataFrame:
-    res = unique_results(results).where(F.col("grid") > 0)
+    res = unique_results(results, "driverId", "grid", "position", "positionOrder").where(F.col("grid") > 0)
     gain = F.col("grid") - F.col("positionOrder")
     return res.groupBy("driverId").agg(
         F.count(F.lit(1)).alias("starts"),
@@ -153,8 +158,8 @@ def circuit_usage_by_decade(races: DataFrame, circuits: DataFrame) -> DataFrame:
 def qualifying_vs_race(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     q = qualifying.where(F.col("position").isNotNull()).select(
         "raceId", "driverId", F.col("position").alias("q_pos"))
-    r = unique_results(results).select("raceId", "driverId", "positionOrder",
-                                       F.col("position").alias("r_pos"))
+    r = unique_results(results, "raceId", "driverId", "position", "positionOrder").select(
+        "raceId", "driverId", "positionOrder", F.col("position").alias("r_pos"))
     pairs = q.join(r, ["raceId", "driverId"]).join(races.select("raceId", "year"), "raceId")
     return pairs.groupBy("year").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -168,7 +173,7 @@ def sprint_weekend_summary(sprint_results: DataFrame, results: DataFrame) -> Dat
     s = dedupe(sprint_results, ["resultId"]).select(
         "raceId", "driverId", F.col("positionOrder").alias("sprint_order"),
         F.col("points").alias("sprint_points"))
-    r = unique_results(results).select(
+    r = unique_results(results, "raceId", "driverId", "positionOrder", "points").select(
         "raceId", "driverId", F.col("positionOrder").alias("race_order"),
         F.col("points").alias("race_points"))
     both = s.join(r, ["raceId", "driverId"])
@@ -180,13 +185,13 @@ def qualifying_duplicates_effect(results: DataFrame, qualifying: DataFrame) -> D
     q = dedupe(qualifying, ["qualifyId"])
     repeated = (q.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("qualifying_rows"))
                 .where(F.col("qualifying_rows") >= 2))
-    r = unique_results(results).select("resultId", "raceId", "driverId")
+    r = unique_results(results, "raceId", "driverId").select("resultId", "raceId", "driverId")
     return r.join(repeated, ["raceId", "driverId"]).select(
         "resultId", "raceId", "driverId", "qualifying_rows")
 
 
 def race_time_parse(results: DataFrame) -> DataFrame:
-    res = unique_results(results).where(F.col("time") != F.lit(NA_TOKEN))
+    res = unique_results(results, "raceId", "time", "milliseconds").where(F.col("time") != F.lit(NA_TOKEN))
     winner = ~F.col("time").startswith("+")
     parsed = res.select(
         "resultId", "raceId", winner.alias("is_winner"),
@@ -203,7 +208,7 @@ def race_time_parse(results: DataFrame) -> DataFrame:
 
 
 def finish_from_grid_fit(results: DataFrame, races: DataFrame, split_year: int = 2014) -> DataFrame:
-    rows = (unique_results(results).join(races.select("raceId", "year"), "raceId")
+    rows = (unique_results(results, "raceId", "grid", "positionOrder").join(races.select("raceId", "year"), "raceId")
             .where(F.col("grid") > 0).select("year", "grid", "positionOrder"))
     train = rows.where(F.col("year") <= split_year)
     test = rows.where(F.col("year") > split_year)
@@ -233,7 +238,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
 
 def stint_lengths(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
-    cars = unique_results(results).groupBy("raceId", "driverId").agg(F.max("laps").alias("total"))
+    cars = unique_results(results, "raceId", "driverId", "laps").groupBy("raceId", "driverId").agg(F.max("laps").alias("total"))
     pits = (pit_stops.select("raceId", "driverId", "lap").where(F.col("lap").isNotNull()).distinct()
             .join(cars.select("raceId", "driverId"), ["raceId", "driverId"], "left_semi"))
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
@@ -267,8 +272,17 @@ def lap_time_summary(lap_times: DataFrame) -> DataFrame:
         F.sum("milliseconds").alias("total_ms"))
 
 
+def _fastest_laps(lap_times: DataFrame) -> DataFrame:
+    """The fastest laps of every race, several if times are equal.
+
+    A minimum of plain numbers is hashed before the shuffle; one of whole rows would sort all laps.
+    """
+    best = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
+    return lap_times.join(best, ["raceId", "milliseconds"])
+
+
 def fastest_lap_per_race(lap_times: DataFrame, drivers: DataFrame) -> DataFrame:
-    best = lap_times.where(F.col("milliseconds").isNotNull()).groupBy("raceId").agg(
+    best = _fastest_laps(lap_times).groupBy("raceId").agg(
         F.min(F.struct("milliseconds", "driverId", "lap", "time")).alias("b"))
     names = drivers.select("driverId", "forename", "surname").dropDuplicates(["driverId"])
     out = best.select("raceId", F.col("b.driverId").alias("driverId"), F.col("b.lap").alias("lap"),
@@ -278,7 +292,7 @@ def fastest_lap_per_race(lap_times: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    per_race = (lap_times.where(F.col("milliseconds").isNotNull()).groupBy("raceId")
+    per_race = (_fastest_laps(lap_times).groupBy("raceId")
                 .agg(F.min(F.struct("milliseconds", "driverId", "lap")).alias("b")))
     with_circuit = per_race.join(races.select("raceId", "circuitId", "year"), "raceId")
     best = with_circuit.groupBy("circuitId").agg(

@@ -55,7 +55,7 @@ def driver_team_spells(results: DataFrame, races: DataFrame) -> DataFrame:
     A window holds one driver's career, which the number of races bounds.
     """
     career = Window.partitionBy("driverId").orderBy("year", "round", "raceId", "resultId")
-    entries = (unique_results(results).select("resultId", "raceId", "driverId", "constructorId", "position", "points")
+    entries = (unique_results(results, "raceId", "driverId", "constructorId", "position", "points")
                .join(races.select("raceId", "year", "round"), "raceId"))
     moved = ~F.col("constructorId").eqNullSafe(F.lag("constructorId").over(career)) | (F.row_number().over(career) == 1)
     spells = entries.withColumn("moved", moved.cast("int")).withColumn("spell", F.sum("moved").over(career).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratal.functions.text import UNKNOWN
-from stratal.operators.clean import conform
+from stratal.operators.clean import conform, deciding_columns
 from stratal.operators.enrich import Lookup, denormalize
 from stratal.plans.racing.tables import GOLD_SOURCES, registry
 
@@ -22,6 +22,16 @@ GOLD_COLUMNS: tuple[str, ...] = (
     "constructor_name", "constructor_nationality", "race_position", "qualifying_position",
 )
 
+# What the gold table uses of each source, besides its key.
+GOLD_INPUTS: dict[str, tuple[str, ...]] = {
+    "results": ("raceId", "driverId", "constructorId", "position"),
+    "races": ("circuitId", "name", "date"),
+    "circuits": ("name", "location", "country"),
+    "drivers": ("forename", "surname", "nationality"),
+    "constructors": ("name", "nationality"),
+    "qualifying": ("raceId", "driverId", "position"),
+}
+
 
 def silver_table(name: str, df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Silver form of one registered racing table."""
@@ -61,6 +71,7 @@ def race_results(silver: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def gold_from_tables(tables: Mapping[str, DataFrame], at: _dt.datetime | None = None) -> DataFrame:
-    """Gold rows straight from landed tables (silver computed on the fly)."""
-    silver = silver_tables({n: tables[n] for n in GOLD_SOURCES}, at)
-    return race_results(silver)
+    """Gold rows straight from landed tables (silver computed on the fly, as far as gold uses it)."""
+    reg = registry()
+    used = {n: deciding_columns(tables[n], reg[n].keys, GOLD_INPUTS[n]) for n in GOLD_SOURCES}
+    return race_results(silver_tables(used, at))

@@ -99,7 +99,7 @@ def gold_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish gold, then write every report from one cached read of it."""
+    """Publish gold, then write every report from one read of it."""
     layers = _bronze_from_tables(spark, folder, GOLD_SOURCES)
     build_silver(spark, layers)
     gold = build_gold(spark, layers)

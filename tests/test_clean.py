@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,17 @@ def test_fast_and_general_survivor_paths_agree(spark):
     with_map = df.withColumn("m", F.create_map(F.lit("x"), F.col("a")))
     out = {(r.k, r.a, r.b) for r in clean.dedupe(with_map, ["k"]).collect()}
     assert out == fast
+
+
+def test_columns_behind_the_last_needed_one_do_not_decide(spark):
+    rng = random.Random(2)
+    rows = [tuple(rng.choice([None, 1, 2, 3]) for _ in range(5)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "a int, k int, b int, c int, d int")
+    narrow = clean.deciding_columns(df, ["k"], ["B", "k"])
+    assert narrow.columns == ["a", "k", "b"]
+    whole = clean.dedupe(df, ["k"]).select("a", "k", "b")
+    assert {tuple(r) for r in clean.dedupe(narrow, ["k"]).collect()} == {tuple(r) for r in whole.collect()}
+    assert clean.deciding_columns(df, ["k"], ["k"]).columns == ["k"]
+    with_map = df.withColumn("m", F.create_map("k", "a"))
+    assert clean.deciding_columns(with_map, ["k"], ["m"]).columns == with_map.columns
+    assert clean.deciding_columns(with_map.select("m", *df.columns), ["k"], ["a"]).columns == ["a", "k"]
