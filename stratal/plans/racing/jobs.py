@@ -402,6 +402,11 @@ def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.teammate_components(load_one(spark, folder, "results"))
 
 
+def driver_car_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected finishing place of each driver in an average car, and of each constructor."""
+    return models.driver_car_effects(load_one(spark, folder, "results"))
+
+
 def dnf_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out probability of an unclassified finish per entry (logistic regression)."""
     t = load(spark, folder, ["results", "races", "qualifying"])

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from stratal.plans.racing import jobs
+from stratal.plans.racing import jobs, models
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,46 @@ def test_finish_model_beats_predicting_the_mean(spark, sf01):
     assert row.rmse < row.spread
 
 
+def _least_squares(rows):
+    """Effects by a dense pseudo-inverse, with the constructors of each linked group centred."""
+    names = sorted({("driver", d) for d, _, _ in rows} | {("constructor", c) for _, c, _ in rows})
+    at = {n: i for i, n in enumerate(names)}
+    cells = np.array([(at["driver", d], at["constructor", c]) for d, c, _ in rows])
+    place = np.array([p for _, _, p in rows], float)
+    flags = np.zeros((len(rows), len(names)))
+    flags[np.arange(len(rows)), cells[:, 0]] = flags[np.arange(len(rows)), cells[:, 1]] = 1
+    effect = np.linalg.lstsq(flags, place, rcond=None)[0]
+    group = np.arange(len(names))
+    while (group[cells[:, 0]] != group[cells[:, 1]]).any():
+        low = np.minimum(group[cells[:, 0]], group[cells[:, 1]])
+        np.minimum.at(group, cells[:, 0], low)
+        np.minimum.at(group, cells[:, 1], low)
+    for g in set(group):
+        level = effect[cells[group[cells[:, 0]] == g, 1]].mean()
+        for n, i in at.items():
+            if group[i] == g:
+                effect[i] += level if n[0] == "driver" else place.mean() - level
+    return {n: (effect[i], int(flags[:, i].sum())) for n, i in at.items()}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_driver_and_car_effects_equal_least_squares(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    rows = jobs.dedupe_by_key(spark, folder).select("driverId", "constructorId", "positionOrder").dropna().collect()
+    got = {(r.entity_type, r.entity_id): (r.expected_order, r.entries) for r in jobs.driver_car_effects(spark, folder).collect()}
+    want = _least_squares(rows)
+    assert got.keys() == want.keys() and all(got[k][1] == want[k][1] for k in want)
+    assert max(abs(got[k][0] - want[k][0]) for k in want) < 0.01
+
+
+def test_a_pair_without_rivals_gets_its_mean_place(spark):
+    rows = [(1, 1, 1, 4), (2, 1, 1, 6), (3, 2, 2, 1), (4, 3, 2, 3), (5, None, 2, 9)]
+    results = spark.createDataFrame(rows, "resultId long, driverId long, constructorId long, positionOrder int")
+    got = {(r.entity_type, r.entity_id): round(r.expected_order, 3) for r in models.driver_car_effects(results).collect()}
+    assert got == {("driver", 1): 5.0, ("driver", 2): 1.0, ("driver", 3): 3.0, ("constructor", 1): 3.5, ("constructor", 2): 3.5}
+    assert models.driver_car_effects(results.limit(0)).count() == 0
+
+
 def test_every_driver_with_laps_gets_one_cluster(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     clusters = jobs.driver_pace_clusters(spark, folder)
