@@ -8,7 +8,8 @@ groups, and texts that differ become slots.
 
 Partial wrappers are built inside each task, so only they are shuffled, never pages.  The finished wrapper says which
 element holds the article: an ``article`` or ``main`` element, or else the one with most slot text outside
-links.  Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by the names of their elements.
+links.  Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by the names of their elements,
+but never an element that holds the article, such as a layout named after its sidebar.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ LEFT_OUT = frozenset("aside button dialog fieldset footer form head header menu
 LEFT_OUT_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related reply replies
     respond share sharing sidebar social sponsor sponsored subscribe widget""".split())
+# Words that add nothing to such a name: "comments-area" is as good as "comments", "related-work" is not "related".
+FILLERS = frozenset("""area articles bar block body box button buttons container form icons inner items links list menu outer posts section signup
+    slot title wrap wrapper""".split())
+# These hold the article or are it, whatever their names.
+KEPT = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Hosts whose wrappers a task holds at a time; further ones go out as they are and meet later.
 OPEN_HOSTS = 2000
 
@@ -52,7 +59,7 @@ Element = tuple[str, list]  # label, then texts and elements in page order
 def parse(page: str) -> Element:
     """The block elements of a page with their texts; inline markup only joins text.
 
-    A label is the tag with the words of its class, id and role.  Unclosed elements end where HTML lets them.
+    A label is the tag with its classes, id and role, reduced to letters and hyphens.  Unclosed elements end where HTML lets them.
     """
     root: Element = ("", [])
     stack, tags, at = [root], [""], 0
@@ -74,8 +81,9 @@ def parse(page: str) -> Element:
                 cut = len(tags) - 1 - tags[::-1].index(tag)
                 del stack[cut:], tags[cut:]
             continue
-        names = re.findall(r"[a-z]+", " ".join(map("".join, NAMES.findall(m["attrs"]))).lower())
-        if tag not in BLOCKS and LEFT_OUT_NAMES.isdisjoint(names):
+        tokens = " ".join(map("".join, NAMES.findall(m["attrs"]))).lower().split()
+        names = [name for t in tokens if (name := "-".join(re.findall(r"[a-z]+", t)))]
+        if tag not in BLOCKS and LEFT_OUT_NAMES.isdisjoint("-".join(names).split("-")):
             if tag == "a":
                 names = ["a"]
             else:
@@ -92,11 +100,21 @@ def parse(page: str) -> Element:
 
 
 def left_out(label: str, inside: bool) -> bool:
-    """Whether an element is not part of an article; a header inside the article belongs to it."""
+    """Whether an element is not part of an article.
+
+    Outside the article one word of a name is enough.  Inside, and for headings, the whole name must say so, and a
+    header belongs to the article.
+    """
     tag, *names = label.split(".")
-    if inside and tag == "header":
+    if inside and tag == "header" or not inside and tag in KEPT:
         return False
-    return tag in LEFT_OUT or not LEFT_OUT_NAMES.isdisjoint(names)
+    if tag in LEFT_OUT:
+        return True
+    words = [set(name.split("-")) for name in names]
+    if inside or tag in HEADINGS:
+        return any(w & LEFT_OUT_NAMES and w <= LEFT_OUT_NAMES | FILLERS and "header" not in w for w in words)
+    return any(w & LEFT_OUT_NAMES for w in words)
+
 
 
 def fold(parts: list[dict]) -> list[dict]:
@@ -147,20 +165,42 @@ def article_paths(wrapper: dict) -> list[str]:
     """The paths of labels, from the root, of the elements that hold the article."""
     named: dict[str, list[str]] = {"article": [], "main": []}
     weights: dict[str, int] = {}
+    opened: list[str] = []
+
+    def size(node: dict) -> int:
+        return node["chars"] + sum(map(size, node["parts"]))
 
-    def walk(node: dict, path: str) -> int:
+    def holds(node: dict, wanted: str) -> bool:
+        # Comments and teasers are often article elements too, but say so in their names.
+        return any(part["label"].split(".")[0] == wanted and not (wanted == "article" and left_out(part["label"], True))
+                   or holds(part, wanted) for part in node["parts"])
+
+    whole = size(wrapper)
+
+    def is_layout(node: dict, wanted: str) -> bool:
+        """Whether an element named like a part of the page's furniture holds the article."""
+        tag, *names = node["label"].split(".")
+        return holds(node, wanted) or (2 * size(node) > whole and tag not in LEFT_OUT - {"form"}
+                                       and not left_out(".".join(["div", *names]), True))
+
+    def walk(node: dict, path: str, wanted: str = "main") -> int:
         total = node["chars"] if node["text"] is None or not node["repeated"] else 0
         for part in node["parts"]:
-            if not left_out(part["label"], False):
-                below = f"{path}/{part['label']}"
+            below = f"{path}/{part['label']}"
+            furniture = left_out(part["label"], False)
+            if not furniture or is_layout(part, wanted):
+                if furniture:
+                    opened.append(below)
                 tag = part["label"].split(".")[0]
                 if tag in named and not any(below.startswith(p + "/") for p in named[tag]):
                     named[tag].append(below)
-                total += walk(part, below)
+                total += walk(part, below, wanted)
         weights[path] = total
         return total
 
     walk(wrapper, "")
+    if not any(named.values()) and holds(wrapper, "article"):
+        walk(wrapper, "", "article")
     if found := named["article"] or named["main"]:
         return list(dict.fromkeys(found))
     # Go down while one element holds most of the text.
@@ -169,7 +209,7 @@ def article_paths(wrapper: dict) -> list[str]:
         below = [p for p in weights if p.startswith(best + "/") and "/" not in p[len(best) + 1:]]
         top = max(below, key=weights.__getitem__, default=None)
         if top is None or weights[top] < 0.7 * weights[best] or not weights[top] or top.split("/")[-1].split(".")[0] in ("p", "a"):
-            return [best]
+            return [best, *(p for p in dict.fromkeys(opened) if p.startswith(best + "/"))]
         best = top
 
 
@@ -178,7 +218,12 @@ def article_text(page: Element, paths: list[str]) -> str | None:
     pieces: list[str] = []
     found = "" in paths
 
+    def leads(path: str) -> bool:
+        return any(p == path or p.startswith(path + "/") for p in paths)
+
     def walk(element: Element, path: str, inside: bool) -> None:
+        # Where the page itself holds the text, its menus and notices lie beside it.
+        article = inside and path.split("/")[-1].split(".")[0] not in ("", "html", "body")
         nonlocal found
         for part in element[1]:
             if isinstance(part, str):
@@ -188,8 +233,8 @@ def article_text(page: Element, paths: list[str]) -> str | None:
             below = f"{path}/{part[0]}"
             here = inside or below in paths
             found |= here
-            if not left_out(part[0], inside):
-                gap = part[0] != "a" and here
+            if not left_out(part[0], article) or leads(below):
+                gap = part[0].split(".")[0] in BLOCKS and here
                 if gap:
                     pieces.append(" ")
                 walk(part, below, here)

@@ -174,6 +174,27 @@ def test_article_text_from_wrappers(spark):
     assert (got[8], got[9], got[10]) == ("", "", "only text")
 
 
+def test_elements_that_hold_the_article_are_read_whatever_their_names():
+    def text(page):
+        tree = html_extract.parse(page)
+        return html_extract.article_text(tree, html_extract.article_paths(html_extract.wrapper_of(tree)))
+
+    story = ("<div class='post-header'><h1>Ore</h1></div><p>Tin and zinc.</p><h2 id='related-work'>Related work</h2><p>Lead.</p>"
+             "<div class='related-posts'>More</div>")
+    want = "Ore Tin and zinc. Related work Lead."
+    for body in ("single-post right-sidebar", "no-sidebar"):
+        for start, end in (("<article class='post has-comments'>", "</article>"), ("<main class='with-banner'>", "</main>"),
+                           ("<div class='text'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("", ""),
+                           ("<div class='content-sidebar-wrap'><article>", "</article></div>"),
+                           ("<form id='page'><div class='sidebar'><main>", "</main></div></form>")):
+            page = (f"<html class='no-banner'><body class='{body}'><div class='main-menu'>Home</div>{start}{story}{end}"
+                    "<div class='comments-area'><article class='comment-body'>First!</article></div><div class='site-footer'>Us</div></body></html>")
+            if start:
+                assert text(page) == want, page
+            else:
+                assert "Tin and zinc. Related work Lead." in text(page) and "Home" not in text(page) and "First" not in text(page)
+
+
 def test_pipeline_keeps_the_document_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = queries.documents(spark, folder)
