@@ -14,6 +14,7 @@ but never an element that holds the article, such as a layout named after its si
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -131,10 +132,10 @@ def fold(parts: list[dict]) -> list[dict]:
 
 
 def wrapper_of(element: Element) -> dict:
-    """A page's own wrapper; ``text`` is its constant text, or null for a slot, and ``chars`` the text outside links."""
+    """A page's own wrapper; ``text`` is a digest of its constant text, or null for a slot, and ``chars`` the text outside links."""
     label, parts = element
     words = " ".join("".join(p for p in parts if isinstance(p, str)).split())
-    return {"label": label, "text": words[:200], "chars": 0 if label == "a" else len(words), "optional": False, "repeated": False,
+    return {"label": label, "text": hashlib.blake2b(words.encode(), digest_size=8).hexdigest(), "chars": 0 if label == "a" else len(words), "optional": False, "repeated": False,
             "parts": fold([wrapper_of(p) for p in parts if not isinstance(p, str)])}
 
 

@@ -195,6 +195,13 @@ def test_elements_that_hold_the_article_are_read_whatever_their_names():
                 assert "Tin and zinc. Related work Lead." in text(page) and "Home" not in text(page) and "First" not in text(page)
 
 
+def test_repeated_blocks_that_differ_late_are_slots():
+    same = "The same long opening of every paragraph. " * 6
+    blocks = "".join(f"<p>{same}{k}</p>" for k in range(4))
+    page = f"<body><div class=text>{blocks}</div><div class=note>Written by the editors of this page.</div></body>"
+    assert html_extract.article_paths(html_extract.wrapper_of(html_extract.parse(page))) == ["/body/div.text"]
+
+
 def test_pipeline_keeps_the_document_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = queries.documents(spark, folder)
