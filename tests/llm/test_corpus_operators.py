@@ -98,6 +98,21 @@ def test_language_accuracy_on_held_out_rows(spark, data_root):
     assert right > 0.95
 
 
+def test_languages_with_little_sample_text_do_not_blur_the_others(spark, data_root):
+    docs = queries.documents(spark, os.path.join(data_root, "sf0.01")).where("lang is not null").select("doc_id", "text", "lang")
+    rng = random.Random(7)
+    syllables = ["ka", "lo", "mi", "nu", "re", "to", "sha", "vi", "zu", "pe"]  # a language made up for the test
+    lexicon = ["".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(150)]
+    made = [(-i, " ".join(rng.choices(lexicon, k=150)), "made-up") for i in range(1, 61)]
+    extra = spark.createDataFrame([*made[:20], (-100, "a single short row of its own", "rare")], docs.schema)
+    known = language_id.learn_languages(docs.where("doc_id % 4 <> 2").unionByName(extra))
+    assert len(known["rare"]) < 40 and len(known["made-up"]) < min(len(known[k]) for k in known if k not in ("rare", "made-up")) / 2
+    tested = docs.where("doc_id % 4 = 2").unionByName(spark.createDataFrame(made[20:], docs.schema))
+    found = language_id.identify_language(tested, known).join(tested.withColumnRenamed("lang", "label"), "doc_id")
+    right = {r.label: r.share for r in found.groupBy("label").agg(F.avg((F.col("lang") == F.col("label")).cast("int")).alias("share")).collect()}
+    assert min(right.values()) > 0.9, right
+
+
 def test_fingerprint_groups_equal_all_pairs(spark):
     rng = random.Random(2)
     base = [words(rng, 300) for _ in range(20)]
