@@ -3,7 +3,8 @@
 ``text_measures`` counts words, symbols and repetition in every text.  Texts that pass the fixed limits
 are described by a short vector of transformed ratios.  For each language and source, the minimum
 covariance determinant estimate finds the centre and spread of the densest ``CORE`` of these
-vectors, which outliers cannot pull.  A text whose Mahalanobis distance from its group's centre
+vectors, which outliers cannot pull.  The fewer texts a group has, the more its estimate leans on that of its language, and a
+rare language's on that of all texts.  A text whose Mahalanobis distance from its group's centre
 exceeds the cutoff is rejected.
 
 The estimate starts at medians and takes concentration steps.  Each step is one aggregation over
@@ -30,8 +31,10 @@ MIN_WORDS = 50
 # Share of a group's vectors that the estimate rests on.
 CORE = 0.75
 STEPS = 4
-# Groups with fewer passing texts take the estimate of all texts together.
-MIN_GROUP = 100
+# Numbers of texts at which a group's own estimate weighs as much as the wider one that it leans on.  A language's centre
+# needs few texts, and that of all texts says little about it; a spread needs many.
+GROUP_TEXTS = 100
+LANGUAGE_CENTRE_TEXTS = 5
 # The least spread that each feature is taken to have, in its own unit; smaller ones would make trifles outliers.
 FLOORS = {"word_length": 0.06, "symbols": 0.01, "uppercase": 0.03, "punctuation": 0.03, "repeats": 0.1, "dup_lines": 0.15}
 FEATURES = tuple(FLOORS)
@@ -145,6 +148,27 @@ def _precision(moments: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def lean_on(estimates: DataFrame, wider: DataFrame, keys: list[str], centre_texts: int) -> DataFrame:
+    """``estimates`` drawn towards those of ``wider`` with the same keys, the more the fewer texts they rest on.
+
+    Without keys, ``wider`` has one row at most.
+    """
+    def blend(n: pd.Series, own: pd.Series, other: pd.Series) -> pd.Series:
+        p, out = len(FEATURES), []
+        for count, a, b in zip(n, own, other):
+            weight = count / (count + GROUP_TEXTS)
+            spread = weight * np.linalg.inv(np.reshape(a, (p, p))) + (1 - weight) * np.linalg.inv(np.reshape(b, (p, p)))
+            out.append(np.linalg.inv(spread).ravel())
+        return pd.Series(out)
+
+    other = wider.select(*keys, F.col("centre").alias("wide_centre"), F.col("precision").alias("wide_precision"))
+    weight = F.col("n") / (F.col("n") + centre_texts)
+    joined = estimates.join(broadcast_below(other, 100_000), keys) if keys else estimates.crossJoin(F.broadcast(other))
+    return (joined.withColumn("centre", F.zip_with("centre", "wide_centre", lambda a, b: weight * a + (1 - weight) * b))
+            .withColumn("precision", F.pandas_udf(blend, T.ArrayType(T.DoubleType()))("n", "precision", "wide_precision"))
+            .drop("wide_centre", "wide_precision"))
+
+
 def robust_estimates(vectors: DataFrame, groups: list[str]) -> DataFrame:
     """(groups, centre, precision): the minimum covariance determinant estimate of each group.
 
@@ -186,17 +210,20 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang
     rows = docs.select(docs[id_col].alias("id"), docs[lang_col].cast("string").alias("lang"),
                        docs[source_col].cast("string").alias("source"), docs[text_col].alias("text"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    group = F.to_json(F.struct("lang", "source"))
+    language, group = F.to_json(F.struct("lang")), F.to_json(F.struct("lang", "source"))
     measured = materialized(text_measures(rows, ("id", "lang", "source")).select(
-        "id", *COUNTS, failed.alias("base_failed"), group.alias("grp"), F.array(*_features().values()).alias("x")))
+        "id", *COUNTS, failed.alias("base_failed"), language.alias("language"), group.alias("grp"), F.array(*_features().values()).alias("x")))
     passed = measured.where(~F.col("base_failed"))
-    sizes = broadcast_below(passed.groupBy("grp").agg((F.count(F.lit(1)) < MIN_GROUP).alias("small")), 100_000)
-    # Every text also counts in the group of all, which serves groups too small for an estimate of their own.
-    grouped = passed.select(F.explode(F.array("grp", F.lit(""))).alias("grp"), "x")
-    used = broadcast_below(robust_estimates(grouped, ["grp"]).drop("n"), 100_000)
-    judged = (measured.join(sizes, "grp", "left")
-              .withColumn("grp", F.when(F.col("small"), "").when(F.col("small").isNotNull(), F.col("grp")))
-              .join(used, "grp", "left"))
+    # Every text counts in its group, in its language and in the whole.
+    none = F.lit("")
+    levels = F.array(*[F.struct(a.alias("language"), b.alias("grp")) for a, b in
+                       ((F.col("language"), F.col("grp")), (F.col("language"), none), (none, none))])
+    grouped = passed.select(F.explode(levels).alias("level"), "x").select("level.language", "level.grp", "x")
+    estimates = materialized(robust_estimates(grouped, ["language", "grp"]))
+    whole = estimates.where("language = ''")
+    languages = lean_on(estimates.where("language <> '' and grp = ''"), whole, [], LANGUAGE_CENTRE_TEXTS)
+    groups = lean_on(estimates.where("grp <> ''"), languages, ["language"], GROUP_TEXTS)
+    judged = measured.join(broadcast_below(groups.select("grp", "centre", "precision"), 100_000), "grp", "left")
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance(F.col("x"), F.col("centre"), F.col("precision"))))
     return (judged.withColumn("distance", distance)
             .select(F.col("id").alias(id_col), *COUNTS, "base_failed", "x", "distance",

@@ -175,6 +175,18 @@ def test_quality_counts_and_outliers(spark):
     assert got[402].base_failed and not got[402].kept
 
 
+def test_small_groups_are_judged_by_their_own_language(spark):
+    rng = random.Random(8)
+    # Made-up languages: the small one has long words and many capitals.
+    small = [" ".join(w.title() * 3 for w in words(rng, 120).split()) for _ in range(61)]
+    junk = " ".join(w + "###%%%" for w in small[60].split())
+    rows = [(i, words(rng, 120), "main", "s", 0) for i in range(600)]
+    rows += [(1000 + i, t, "small", f"s{i % 4}", 0) for i, t in enumerate(small[:60])] + [(2000, junk, "small", "s1", 0)]
+    got = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not [i for i, r in got.items() if i < 2000 and not r.kept]
+    assert not got[2000].kept and not got[2000].base_failed
+
+
 def test_article_text_from_wrappers(spark):
     def page(k, body):
         return (f"<html><head><title>t</title><script>'</p>'</script></head><body><div class='cookie-notice'>Accept</div><nav><a>Home</a></nav>"
