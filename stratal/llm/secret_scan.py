@@ -36,8 +36,9 @@ VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN = re.compile(r"(?ai:(password|passwd|secret|token|api_?key))" + VALUE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[+/A-Za-z]*[0-9])(?=[+/A-Z0-9]*[a-z])(?=[+/a-z0-9]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-USER = re.compile(r"(?ai:\b((?:user|client|account|access_?key)(?:_?(?:id|name))?))" + VALUE)
+KEY = re.compile(r"(?<![A-Za-z0-9+/])(?<!==)(?=[+/A-Za-z]*[0-9])(?=[+/A-Z0-9]*[a-z])(?=[+/a-z0-9]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+# Names may follow a prefix, as in DB_USER, but a secret access key is no name.
+USER = re.compile(r"(?ai:(?<![a-z0-9])(?<!secret_)((?:user|client|account|access_?key)(?:_?(?:id|name))?))" + VALUE)
 ENDPOINT = re.compile(r"(?ai:\b[a-z][a-z0-9+]*://[^\s\"'<>]+|\b(?:[a-z0-9-]+\.)+[a-z]{2,}:[0-9]{2,5}\b)")
 BLANK = re.compile(r"\n[ \t\r]*\n")
 

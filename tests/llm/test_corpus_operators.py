@@ -72,6 +72,14 @@ def test_secret_spans_and_links():
     assert secret_scan.find_spans("é Pass PASSWORD : 'abc123' token=abc " + "0f" * 12) == [("assign", 7, 25), ("hex", 37, 61)]
 
 
+def test_secrets_of_environment_files_are_linked():
+    key, name = "aB3" * 13 + "Z", "AKIA" + "Q7" * 8  # made up for the test
+    text = f"AWS_ACCESS_KEY_ID={name}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    assert [(k, text[s:e]) for k, s, e in secret_scan.find_spans(text)] == [("access", name), ("key", key)]
+    text = "DB_USER=miner\nDB_PASSWORD=made-up-1\nDB_URL=postgres://db.example.com/ore\n"
+    assert [k for k, _, _ in secret_scan.find_spans(text)] == ["user", "assign", "endpoint"]
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     rng = random.Random(1)
     scores = {"".join(rng.choices("abc", k=rng.randint(1, 4))): -rng.random() * 9 for _ in range(30)}
