@@ -6,7 +6,7 @@ hexadecimal runs (``hex``).
 
 Credentials often come in parts, and some parts mean nothing alone.  Three more
 kinds are weak candidates, linked by an interval join inside one scope (a block
-of lines without an empty line between them, parts at most ``REACH`` characters apart):
+of lines without an empty line between them):
 
 * ``key``: a free-standing run of 40 mixed letters and digits, reported next to an identifier;
 * ``user``: a value assigned to a user, client or account name, reported next to a secret;
@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,6 @@ from pyspark.sql import types as T
 
 from stratal.llm.common import text_slices
 
-REACH = 300
 KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
 
 VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,15 +49,15 @@ Span = tuple[int, int]
 
 
 def scope_join(parts: list[Span], others: list[Span], breaks: list[int]) -> list[Span]:
-    """The parts that have another part within reach and no blank line between them."""
+    """The parts that have another part in their scope, with no blank line between them."""
     others = sorted(others)
     starts = [s for s, _ in others]
     ends = sorted(e for _, e in others)
     found = []
     for start, end in parts:
         k = bisect_left(breaks, start)
-        low = max(start - REACH, breaks[k - 1] + 1 if k else 0)
-        high = min(end + REACH, breaks[k] if k < len(breaks) else end + REACH)
+        low = breaks[k - 1] + 1 if k else 0
+        high = breaks[k] if k < len(breaks) else inf
         after = bisect_left(starts, end)
         before = bisect_right(ends, start) - 1
         if after < len(starts) and starts[after] <= high or before >= 0 and ends[before] >= low:

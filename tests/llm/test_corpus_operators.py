@@ -68,7 +68,7 @@ def test_secret_spans_and_links():
     assert [k for k, _, _ in secret_scan.find_spans(near)] == ["access", "key", "endpoint"]
     assert secret_scan.find_spans(f"{key} at https://store.example.com/x") == []
     assert [k for k, _, _ in secret_scan.find_spans(f"{name}\n\n{key}")] == ["access"]
-    assert [k for k, _, _ in secret_scan.find_spans(name + " " * 400 + key)] == ["access"]
+    assert [k for k, _, _ in secret_scan.find_spans(name + " " * 400 + key)] == ["access", "key"]
     assert secret_scan.find_spans("é Pass PASSWORD : 'abc123' token=abc " + "0f" * 12) == [("assign", 7, 25), ("hex", 37, 61)]
 
 
