@@ -52,21 +52,25 @@ def uniform_hash(*values: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id", source_col: str = "source",
-                seed: int = 0, budget: float = 1.0) -> DataFrame:
+                seed: int = 0, budget: float = 1.0, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` and ``repetition``, counting the appearances of a row from 1, in global random order.
 
     ``weights`` has ``source`` and ``weight``; by default small sources are raised by ``tempered_weights``.  A null source is a
-    source of its own.  Rows of equal id and source get equal counts.
+    source of its own.  Rows of equal id and source get equal counts; rows without an id are told apart by
+    their text, if there is such a column.
     """
     weights = tempered_weights(docs, source_col) if weights is None else weights
     rates = repetition_rates(docs, weights, source_col, budget)
     table = rates.select(F.col("source").alias("_mix_source"), cumulative_poisson(F.col("rate")).alias("_mix_sums"))
     place, times, order = (free_name(docs, n) for n in ("_mix_place", "repetition", "_mix_order"))
-    placed = docs.withColumn(place, uniform_hash(docs[id_col], F.lit("count"), F.lit(seed)))
+    # A null adds nothing to a hash, so rows with an id are drawn by it alone.
+    text = F.col(text_col) if text_col in docs.columns else F.lit(None)
+    key = [F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(text))]
+    placed = docs.withColumn(place, uniform_hash(*key, F.lit("count"), F.lit(seed)))
     joined = placed.join(broadcast_below(table, 100_000), placed[source_col].eqNullSafe(F.col("_mix_source")))
     count = F.size(F.filter("_mix_sums", lambda s: s < F.col(place)))
     repeated = (joined.withColumn(times, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
                 .drop("_mix_source", "_mix_sums", place)
-                .withColumn(order, F.xxhash64(F.col(id_col), F.col(times), F.lit("order"), F.lit(seed))))
+                .withColumn(order, F.xxhash64(*key, F.col(times), F.lit("order"), F.lit(seed))))
     # Hashed partitions and sorted rows inside them are one random order, without the sample that a global sort takes first.
     return repeated.repartition(F.col(order)).sortWithinPartitions(order).drop(order)

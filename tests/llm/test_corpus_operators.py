@@ -172,6 +172,12 @@ def test_mixture_meets_weights_and_repeats_itself(spark):
     assert mixed.exceptAll(source_mix.mix_sources(docs, weights)).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("s").alias("source"))
+    counts = source_mix.mix_sources(docs).groupBy("text").count()
+    assert 1150 < counts.count() < 1380 and counts.where("count > 1").count() > 400  # a Poisson mean of 1 leaves out 37 %
+
+
 def test_quality_counts_and_outliers(spark):
     rng = random.Random(4)
     texts = [words(rng, 120) for _ in range(400)] + [" ".join(w + "###%%%" for w in words(rng, 120).split()), "a b c a b c\nx\nx", "one two"]
