@@ -161,20 +161,33 @@ class PieceCodec:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, token_ids) for every row; a null or empty text has no tokens, repeated rows are kept."""
+def _token_lists(codec: PieceCodec, texts: Iterable[str | None]) -> pa.ListArray:
+    coded = [codec.encode(text or "") for text in texts]
+    offsets = np.cumsum([0, *map(len, coded)]) // 4
+    tokens = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(coded))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens)
+
+
+def _decoded(codec: PieceCodec, tokens: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in tokens], pa.string())
+
+
+def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """(id, token_ids) for every row; a null or empty text has no tokens, repeated rows are kept.
+
+    With ``decode`` also ``decoded``, the text that the tokens give back, in the same pass: one worker a core then
+    holds the vocabulary instead of two.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.load(model)
         for batch in text_slices(batches, "text"):
-            coded = [codec.encode(text or "") for text in batch.column("text").to_pylist()]
-            offsets = np.cumsum([0, *map(len, coded)]) // 4
-            tokens = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(coded))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens)], ["id", "token_ids"])
-
-    id_type = docs.schema[id_col].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+            tokens = _token_lists(codec, batch.column("text").to_pylist())
+            columns = [batch.column("id"), tokens, *([_decoded(codec, tokens)] if decode else [])]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+    schema = T.StructType([rows.schema["id"], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           *([T.StructField("decoded", T.StringType())] if decode else [])])
     return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
@@ -184,9 +197,7 @@ def decode_tokens(coded: DataFrame, model: bytes, id_col: str = "doc_id", ids_co
         codec = PieceCodec.load(model)
         for batch in batches:
             tokens = batch.column("token_ids")
-            texts = [codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in tokens]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), tokens, pa.array(texts, pa.string())],
-                                             ["id", "token_ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), tokens, _decoded(codec, tokens)], schema.names)
 
     rows = coded.select(coded[id_col].alias("id"), coded[ids_col].alias("token_ids"))
     schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())])

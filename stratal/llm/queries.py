@@ -62,8 +62,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
-    model = piece_codec.read_model()
-    coded = piece_codec.decode_tokens(piece_codec.encode_texts(documents(spark, sf_dir), model), model)
+    coded = piece_codec.encode_texts(documents(spark, sf_dir), piece_codec.read_model(), decode=True)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

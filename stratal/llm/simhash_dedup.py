@@ -72,14 +72,13 @@ def _group(counts: list[Column] | tuple[int, ...]) -> Column | int:
 def _close_pairs(radius: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c) for c in ("prints", "ids", "other_prints", "other_ids")))
             found: list[tuple[np.ndarray, np.ndarray]] = []
-            for row in rows:
-                a, a_ids, b, b_ids = (x.values.to_numpy() for x in row)
+            for row in zip(batch.column("prints"), batch.column("other_prints")):
+                a, b = (x.values.to_numpy() for x in row)
                 links = []
                 for k in range(0, len(a), BLOCK):
                     i, j = np.nonzero(np.bitwise_count((a[k:k + BLOCK, None] ^ b).view(np.uint64)) <= radius)
-                    links.append((a_ids[k:k + BLOCK][i], b_ids[j]))
+                    links.append((a[k:k + BLOCK][i], b[j]))
                 left, right = map(np.concatenate, zip(*links))
                 apart = left != right
                 if apart.any():
@@ -91,40 +90,38 @@ def _close_pairs(radius: int):
 
 
 def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
-    """Edges (src, dst) between the ids of distinct fingerprints that connect all pairs within ``radius`` bits.
+    """Edges (src, dst) between fingerprints that connect all pairs within ``radius`` bits.
 
-    ``prints`` has ``fingerprint``, without repeats, and a 64-bit ``id``.
+    ``prints`` has ``fingerprint``, a signed 64-bit number without repeats.
     """
     quarters = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(F.lit(0xFFFF))) for k in range(QUARTERS)]
-    placed = prints.select("fingerprint", "id", _group(quarters).cast("long").alias("grp"))
+    placed = prints.select("fingerprint", _group(quarters).cast("long").alias("grp"))
     # There are at most 17 ** 4 groups, however many fingerprints.
     parts = F.broadcast(placed.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts")))
     tiles = (placed.join(parts, "grp").withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
-             .groupBy("grp", "part").agg(F.collect_list(F.struct("fingerprint", "id")).alias("m"))
-             .select("grp", "part", F.col("m.fingerprint").alias("prints"), F.col("m.id").alias("ids")))
+             .groupBy("grp", "part").agg(F.collect_list("fingerprint").alias("prints")))
     steps = [_group(s) for s in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, s)) <= radius]
     near = tiles.withColumn("step", F.explode(F.array(*[F.lit(s) for s in steps if s >= 0])))
     near = near.select(F.col("part").alias("near_part"), "step", (F.col("grp") + F.col("step")).alias("grp"),
-                       F.col("prints").alias("other_prints"), F.col("ids").alias("other_ids"))
+                       F.col("prints").alias("other_prints"))
     pairs = (tiles.join(near, "grp").where((F.col("step") > 0) | (F.col("part") <= F.col("near_part")))
-             .select("prints", "ids", "other_prints", "other_ids"))
+             .select("prints", "other_prints"))
     return pairs.mapInArrow(_close_pairs(radius), "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     radius: int = 2) -> DataFrame:
-    """(id, fingerprint, component_id) for every row.
+    """(id, fingerprint, component_id) for every row; ids may be of any type that has an order.
 
     ``component_id`` is the smallest id reachable over links, the row's own included.  Texts without a word
     have fingerprint 0 and are linked like any other.  Repeated rows are kept.  Rows without an
     id link no others; they get the component of their equals, or null.
     """
     marked = materialized(fingerprints(docs, id_col, text_col, shingle).withColumnRenamed(id_col, "id"))
-    first = marked.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("first"))
-    first = materialized(first)
-    edges = close_fingerprints(first.select("fingerprint", F.col("first").cast("long").alias("id")), radius)
-    linked = component_stars(edges).select(F.col("id").alias("first"), "component")
-    groups = (first.join(linked, "first", "left")
-              .select("fingerprint", F.coalesce("component", "first").alias("component_id")))
-    return (marked.join(groups, "fingerprint", "left")
+    first = materialized(marked.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("first")))
+    linked = component_stars(close_fingerprints(first, radius)).withColumnRenamed("id", "fingerprint")
+    groups = first.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    lowest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = groups.join(lowest, "component").select("fingerprint", "component_id")
+    return (marked.join(named, "fingerprint", "left")
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))

@@ -49,7 +49,8 @@ def test_encoding_equals_the_library_and_decodes_back(model):
 
 def test_every_operator_takes_odd_and_empty_tables(spark, odd_docs, model):
     operators = {
-        "encode": lambda d: piece_codec.decode_tokens(piece_codec.encode_texts(d, model), model),
+        "encode": lambda d: piece_codec.encode_texts(d, model, decode=True),
+        "decode": lambda d: piece_codec.decode_tokens(piece_codec.encode_texts(d, model), model),
         "secrets": secret_scan.scan_secrets,
         "languages": lambda d: language_id.identify_language(d, language_id.learn_languages(d)),
         "tokens": lambda d: token_counts.count_tokens(d, {"▁": -1.0, "o": -2.0}),
@@ -134,6 +135,11 @@ def test_fingerprint_groups_equal_all_pairs(spark):
     assert got == {i + 1: label[i] + 1 for i in range(len(texts))}
 
 
+def test_fingerprint_groups_take_ids_of_any_type(spark):
+    docs = spark.createDataFrame([("b", "ore and tin"), ("a", "ore and tin"), ("c", "lead or zinc"), (None, "ore and tin")], "doc_id string, text string")
+    assert sorted((r.doc_id or "", r.component_id) for r in simhash_dedup.near_duplicates(docs).collect()) == [("", "a"), ("a", "a"), ("b", "a"), ("c", "c")]
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = np.repeat(rng.normal(size=(30, 16)), 8, axis=0)
@@ -260,5 +266,7 @@ def test_pipeline_stages_judge_repeated_ids_row_by_row(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], DOCS)
     good = corpus_pipeline.reject_low_quality(spark, docs, "")
     assert sorted((r.doc_id, r.text) for r in good.collect()) == sorted(r for r in rows if len(r[1] or "") > 20)
+    assert good.where("doc_id = 4").count() == 2
+    good = good.unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.lit(4).cast("long")))
     first = corpus_pipeline.drop_near_duplicates(spark, good, "")
     assert sorted((r.doc_id, r.text) for r in first.collect()) == sorted([(1, texts[0]), (3, texts[1]), (4, texts[2]), (4, texts[3])])
