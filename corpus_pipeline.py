@@ -22,18 +22,23 @@ from stratal.session import scratch_dir
 BROADCAST_IDS = 1_000_000
 
 
-def without(docs: DataFrame, removed: DataFrame, key: str = "doc_id") -> DataFrame:
+def without(docs: DataFrame, removed: DataFrame, key: str) -> DataFrame:
     """The documents whose key is not among the removed ones."""
     return docs.join(broadcast_below(removed.select(key), BROADCAST_IDS), key, "left_anti")
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that names each row by its id and content, and that column's name."""
+    key = free_name(docs, "_row_key")
+    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("content"))), key
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or are outliers of their language and source.
 
     Each row is judged by its own text, also where several rows share an id or have none.
     """
-    key = free_name(docs, "_row_key")
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("content")))
+    keyed, key = with_row_key(docs)
     return without(keyed, judge_quality(keyed, id_col=key).where("not kept"), key).select(*docs.columns)
 
 
@@ -46,14 +51,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each near-duplicate group.
 
-    Of repeated rows one stays.  Rows that share an id but not the text all stay, as do rows without an id.
+    Rows are told apart by id and content, so a text stays if only its id occurs in another group.  Of repeated rows
+    one stays.  Rows without an id all stay.
     """
-    groups = materialized(near_duplicates(docs))
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    keyed, key = with_row_key(docs)
+    groups = materialized(near_duplicates(keyed.where("doc_id is not null"), id_col=key))
+    repeated = groups.where(F.col(key) == F.col("component_id")).groupBy(key).count().where("count > 1").select(key)
     repeated = broadcast_below(repeated, BROADCAST_IDS)
-    first = without(docs, groups.where("doc_id <> component_id"))
-    single = first.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    first = without(keyed, groups.where(F.col(key) != F.col("component_id")), key)
+    single = first.join(repeated, key, "left_anti")
+    return single.unionByName(first.join(repeated, key, "left_semi").dropDuplicates([key])).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    model = piece_codec.read_model()
-    return piece_codec.decode_tokens(piece_codec.encode_texts(docs, model), model)
+    return piece_codec.encode_texts(docs, piece_codec.read_model(), decode=True)
 
 
 STAGES = [
