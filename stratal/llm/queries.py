@@ -13,6 +13,7 @@ from stratal.llm.embedding_dedup import near_duplicate_vectors
 from stratal.llm.html_extract import extract_articles
 from stratal.llm.language_id import identify_language, learn_languages
 from stratal.llm.line_dedup import remove_boilerplate
+from stratal.llm.phrase_mining import mine_phrases
 from stratal.llm.quality_rules import judge_quality
 from stratal.llm.secret_scan import listed, scan_secrets
 from stratal.llm.simhash_dedup import near_duplicates
@@ -88,3 +89,8 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(documents(spark, sf_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words of every language."""
+    return mine_phrases(documents(spark, sf_dir))
