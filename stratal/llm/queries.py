@@ -18,6 +18,8 @@ from stratal.llm.quality_rules import judge_quality
 from stratal.llm.secret_scan import listed, scan_secrets
 from stratal.llm.simhash_dedup import near_duplicates
 from stratal.llm.source_mix import mix_sources
+from stratal.llm.token_files import read_documents, read_tokenizer, write_token_files
+from stratal.session import scratch_dir
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,3 +96,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The strongest phrases of two to four words of every language."""
     return mine_phrases(documents(spark, sf_dir))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from sequence files."""
+    folder = scratch_dir(spark, "tokens")
+    return read_documents(write_token_files(documents(spark, sf_dir), folder, read_tokenizer(), end_id=2))
