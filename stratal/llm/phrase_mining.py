@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stratal.llm.common import text_slices
 from stratal.session import scratch_dir
 
-SHARDS = 3
+SHARDS = 2
 # Slots of the table of frequent phrases, one byte each.  Beyond some millions of frequent phrases a larger one saves time.
 SLOT_BITS = 22
 NEVER = 255
@@ -52,10 +52,12 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarra
     data = np.frombuffer("\n".join([*texts.to_pylist(), ""]).encode(), np.uint8)
     data = data | ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     kind = KIND[data]
-    edges = np.flatnonzero(np.diff((kind == 0).view(np.int8), prepend=0, append=0))
+    inside = kind == 0
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    edges = np.insert(edges, 0, 0) if inside[0] else edges
     starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])).dictionary_encode()
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
     return (words.indices.to_numpy(), words.dictionary, np.cumsum(kind == 2)[starts],
             np.searchsorted(np.cumsum(sizes + 1), starts, side="right"))
 
@@ -98,17 +100,18 @@ def _scan(step: int, shards: int, max_words: int, table: bytes):
                 total = np.bincount(lang)
                 first = np.unique(lang, return_index=True)[1]
                 add(first, total[lang[first]], pa.array([""] * len(first)), np.zeros(len(first)), np.zeros(len(first)))
-            before = np.zeros(len(codes), np.int64)
             for size in range(1, max_words + 1):
                 if size == 1:
-                    at, start = np.arange(len(codes)), before
+                    at = np.arange(len(codes) if step < shards else 0)
+                    start = np.zeros(len(at))
                 else:
                     # A phrase starts in the scan after the one in which the later of its two parts reached the threshold.
-                    scans = reached[_slots(hashes)].astype(np.int64)
-                    start = np.maximum(scans[:-1], scans[1:]) + 1
+                    scans = reached[_slots(hashes)]
+                    later = np.maximum(scans[:-1], scans[1:])
                     hashes = hashes[:-1] * MIX + single[size - 1:]
-                    at = np.flatnonzero((piece[:len(hashes)] == piece[size - 1:]) & (start <= step))
-                at = at[step < start[at] + shards]
+                    running = (later < step) & (later >= max(step - shards, 0)) & (piece[:len(hashes)] == piece[size - 1:])
+                    at = np.flatnonzero(running)
+                    start = later + 1.0
                 for chosen, counts in _counted(codes, at, hashes, lang, size):
                     parts = [words.take(pa.array(codes[chosen + k])) for k in range(size)]
                     add(chosen, counts, pc.binary_join_element_wise(*parts, " "), _slots(hashes[chosen]), start[chosen])
@@ -145,14 +148,14 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, max_words: int = 4, l
         both = scanned if running is None else scanned.unionByName(running)
         counts = stored(both.groupBy("lang", "phrase").agg(F.min("slot").alias("slot"), F.min("start").alias("start"),
                                                            F.sum("n").alias("n")), f"scan-{step}")
+        frequent = stored(counts.where((F.col("n") >= threshold) | (F.col("phrase") == "")), f"frequent-{step}")
         # At most one row per slot of the table comes back.
-        slots = counts.where((F.col("n") >= threshold) & (F.col("phrase") != "")).select("slot").distinct().toArrow()
-        new = slots.column("slot").to_numpy()
+        new = frequent.where("phrase <> ''").select("slot").distinct().toArrow().column("slot").to_numpy()
         new = new[reached[new] == NEVER]
         if len(new):
             reached[new], last = step, step
         over = F.col("start") + shards - 1 <= step
-        found.append(counts.where(over & ((F.col("n") >= threshold) | (F.col("phrase") == ""))).select("lang", "phrase", "n"))
+        found.append(frequent.where(over).select("lang", "phrase", "n"))
         running = counts.where(~over)
         if step >= last + shards:
             return stored(reduce(DataFrame.unionByName, found), "frequent")

@@ -37,10 +37,12 @@ SEQUENCE = 2048
 ROWS = 256
 # Tokens after which a task starts another file.
 FILE_TOKENS = 1 << 24
-# A space between two other characters always starts a new word of a byte-level vocabulary, so texts are cut there.
-CUT = re.compile(r"(?<=\S)(?= \S)")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Segments that a byte-level vocabulary encodes alike alone and in their text: a word with the space before it, and whatever
+# stands between words.  White space is cut only before its last space or after a line feed that stands alone.
+SEGMENT = re.compile(rf" ?[{LETTERS}]++(?=[ \t\r\n!-/:-@\[-`{{-~]|\Z)|.+?(?:(?= [{LETTERS}])|(?<=\S\n)(?=\S)|\Z)", re.S)
 # Segments that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 800_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -69,7 +71,7 @@ class SegmentEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as 32-bit integers."""
-        cut = [CUT.split(text) if text else [] for text in texts]
+        cut = [SEGMENT.findall(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
