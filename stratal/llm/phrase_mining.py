@@ -62,6 +62,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarra
             np.searchsorted(np.cumsum(sizes + 1), starts, side="right"))
 
 
+def _hashes(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string, read from the array's buffer."""
+    ends = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1].tolist()
+    data = (strings.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(ends, ends[1:])], np.uint64)
+
+
 def _counted(codes: np.ndarray, at: np.ndarray, hashes: np.ndarray, group: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(a place of each distinct phrase, its number of occurrences) for phrases of ``size`` words at the given places."""
     while len(at):
@@ -86,8 +93,8 @@ def _scan(step: int, shards: int, max_words: int, table: bytes):
             codes, words, piece, text = _words(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy()[text]
-            salt = np.array([xxhash.xxh64_intdigest(x) for x in langs.dictionary.to_pylist()], np.uint64)
-            single = np.array([xxhash.xxh64_intdigest(x) for x in words.to_pylist()], np.uint64)[codes]
+            salt = _hashes(langs.dictionary)
+            single = _hashes(words)[codes]
             columns = []
 
             def add(chosen: np.ndarray, counts: np.ndarray, phrases: pa.Array, slots: np.ndarray, starts: np.ndarray) -> None:
