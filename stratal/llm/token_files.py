@@ -1,9 +1,10 @@
 """Token ids in Arrow stream files of equal-length sequences.
 
-A file is a stream of record batches with two fixed-size-list columns: ``ids``, sequences of 32-bit token ids, and
-``mask``, which says of each place whether it holds a token, the last token of a document, or padding.  Documents follow each other
+A file is a stream of record batches with three fixed-size-list columns: ``ids``, sequences of token ids in the narrowest type
+that holds the vocabulary; ``mask``, one bit per place that holds a token and no padding; and ``ends``, one bit per place
+that holds a document's last token.  Documents follow each other
 without gaps and run on from one sequence into the next; only the end of a file is padded.  Every list has the same
-length and no value is null, so a mapped file gives any sequence as a view of its bytes, without parsing or copying.
+length and no value is null, so a mapped file gives any sequence and its bits as views of its bytes, without parsing or copying.
 
 Documents are written in the order of their ids by sorted partitions, each into files of its own, so no task and no
 process sees all tokens.  A small table lists the finished files in order.  Files of a failed task never enter it: its
@@ -30,8 +31,7 @@ from tokenizers import Tokenizer
 
 from stratal.llm.common import text_slices
 
-# Values of the mask.
-PADDING, TOKEN, LAST = 0, 1, 2
+# Tokens in a sequence; a multiple of eight, so that bits of a sequence begin with a byte.
 SEQUENCE = 2048
 # Sequences in a record batch.
 ROWS = 256
@@ -67,6 +67,7 @@ class SegmentEncoder:
         # Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size() - 1)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -86,56 +87,68 @@ class SegmentEncoder:
 class SequenceWriter:
     """Writes documents one after the other into one file, in batches of equal size."""
 
-    def __init__(self, store: fs.FileSystem, path: str, length: int):
-        self.length, self.tokens, self.held, self.parts = length, 0, 0, []
-        self.schema = pa.schema([pa.field("ids", pa.list_(pa.field("item", pa.uint32(), False), length), False),
-                                 pa.field("mask", pa.list_(pa.field("item", pa.uint8(), False), length), False)])
+    def __init__(self, store: fs.FileSystem, path: str, length: int, dtype: np.dtype):
+        def lists(kind: pa.DataType) -> pa.DataType:
+            return pa.list_(pa.field("item", kind, False), length)
+
+        self.length, self.dtype, self.tokens, self.held, self.parts = length, dtype, 0, 0, []
+        self.schema = pa.schema([pa.field("ids", lists(pa.from_numpy_dtype(dtype)), False), pa.field("mask", lists(pa.bool_()), False),
+                                 pa.field("ends", lists(pa.bool_()), False)])
         self.file = store.open_output_stream(path)
         self.stream = pa.ipc.new_stream(self.file, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[-1] = LAST
-        self.parts.append((ids, mask))
+        ends = np.zeros(len(ids), bool)
+        ends[-1] = True
+        self.parts.append((ids.astype(self.dtype), np.ones(len(ids), bool), ends))
         self.tokens += len(ids)
         self.held += len(ids)
         if self.held >= self.length * ROWS:
             self._write(self.held // (self.length * ROWS) * self.length * ROWS)
 
     def _write(self, upto: int) -> None:
-        ids, mask = (np.concatenate(column) for column in zip(*self.parts))
+        columns = [np.concatenate(column) for column in zip(*self.parts)]
         for k in range(0, upto, self.length * ROWS):
             cut = slice(k, min(upto, k + self.length * ROWS))
             self.stream.write_batch(pa.RecordBatch.from_arrays(
-                [pa.FixedSizeListArray.from_arrays(pa.array(c[cut]), type=t) for c, t in zip((ids, mask), self.schema.types)], schema=self.schema))
-        self.parts, self.held = [(ids[upto:], mask[upto:])], len(ids) - upto
+                [pa.FixedSizeListArray.from_arrays(pa.array(c[cut]), type=t) for c, t in zip(columns, self.schema.types)], schema=self.schema))
+        self.parts, self.held = [tuple(c[upto:] for c in columns)], self.held - upto
 
     def close(self) -> None:
         """Pad the last sequence and finish the file."""
         if self.held:
             padding = -self.held % self.length
-            self.parts.append((np.zeros(padding, np.uint32), np.full(padding, PADDING, np.uint8)))
-            self._write(self.held + padding)
+            self.parts.append((np.zeros(padding, self.dtype), *np.zeros((2, padding), bool)))
+            self.held += padding
+            self._write(self.held)
         self.stream.close()
         self.file.close()
 
 
 class SequenceFile:
-    """Random access to the sequences of a mapped file: ``file[k]`` gives views of its ids and its mask."""
+    """Random access to the sequences of a mapped file.
+
+    ``file[k]`` gives views of the ids, the mask and the document ends of a sequence.  The last two are bits, eight to a
+    byte; ``np.unpackbits(bits, bitorder="little")`` gives one value per token.
+    """
 
     def __init__(self, path: str):
+        def view(column: pa.FixedSizeListArray) -> np.ndarray:
+            values = column.flatten()
+            flat = (np.frombuffer(values.buffers()[1], np.uint8)[:len(values) // 8] if pa.types.is_boolean(values.type)
+                    else values.to_numpy(zero_copy_only=True))
+            return flat.reshape(len(column), -1)
+
         with pa.ipc.open_stream(pa.memory_map(path)) as stream:
-            self.batches = [tuple(c.flatten().to_numpy(zero_copy_only=True).reshape(len(c), -1) for c in batch.columns)
-                            for batch in stream]
+            self.batches = [tuple(map(view, batch.columns)) for batch in stream]
 
     def __len__(self) -> int:
-        return sum(len(ids) for ids, _ in self.batches)
+        return sum(len(columns[0]) for columns in self.batches)
 
-    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, k: int) -> tuple[np.ndarray, ...]:
         if not 0 <= k < len(self):
             raise IndexError(k)
-        ids, mask = self.batches[k // ROWS]
-        return ids[k % ROWS], mask[k % ROWS]
+        return tuple(column[k % ROWS] for column in self.batches[k // ROWS])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
@@ -167,7 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             for k, coded in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 if writer is None:
                     name = f"part-{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.arrow"
-                    writer, ids = SequenceWriter(store, f"{root}/{name}", length), []
+                    writer, ids = SequenceWriter(store, f"{root}/{name}", length, encoder.dtype), []
                 writer.add(np.frombuffer(coded + end, np.uint32))
                 if writer.tokens >= file_tokens or k == batch.num_rows - 1:
                     ids.append(batch.column("id")[first:k + 1])
@@ -207,14 +220,15 @@ def read_documents(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
             done, check, size = 0, 0, 0
             with store.open_input_stream(local) as f, pa.ipc.open_stream(f) as stream:
                 for batch in stream:
-                    tokens, mask = (c.flatten().to_numpy() for c in batch.columns)
+                    tokens, mask, ends = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
+                    tokens = tokens.astype("<u4")
                     starts, sizes, checks, at = [], [], [], 0
-                    for end in (np.flatnonzero(mask == LAST) + 1).tolist():
+                    for end in (np.flatnonzero(ends) + 1).tolist():
                         sizes.append(size + end - at)
                         checks.append(zlib.crc32(tokens[at:end], check))
                         starts.append(start)
                         start, at, check, size = start + sizes[-1], end, 0, 0
-                    rest = tokens[at:][mask[at:] != PADDING]
+                    rest = tokens[at:][mask[at:]]
                     check, size = zlib.crc32(rest, check), size + len(rest)
                     yield pa.RecordBatch.from_arrays([ids.slice(done, len(sizes)), *(pa.array(c, pa.int64()) for c in (starts, sizes, checks))], names)
                     done += len(sizes)

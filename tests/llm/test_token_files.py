@@ -39,16 +39,18 @@ def test_documents_come_back_in_order(spark, tmp_dir, tokenizer):
     ids = {row: [*library.encode(row[1] or "", add_special_tokens=False).ids, 2] for row in rows}
     got = sorted(files.collect(), key=lambda r: r.start)
     # All sequences, one after the other, without padding.
-    flat, masks = [], []
+    flat, ends = [], []
     for f in got:
         sequences = token_files.SequenceFile(f.path.removeprefix("file:"))
-        assert all(not (a.flags.owndata or b.flags.owndata) and len(a) == len(b) == 64 for a, b in (sequences[k] for k in range(len(sequences))))
+        assert all(not view.flags.owndata for k in range(len(sequences)) for view in sequences[k])
         with pytest.raises(IndexError):
             sequences[len(sequences)]
         for k in range(len(sequences)):
-            tokens, mask = sequences[k]
-            flat += tokens[mask > 0].tolist()
-            masks += mask[mask > 0].tolist()
+            tokens, mask, last = sequences[k]
+            mask, last = (np.unpackbits(bits, bitorder="little").astype(bool) for bits in (mask, last))
+            assert len(tokens) == len(mask) == len(last) == 64
+            flat += tokens[mask].tolist()
+            ends += last[mask].tolist()
     read = sorted(token_files.read_documents(files).collect(), key=lambda r: r.start)
     assert len(got) > 5 and sum(f.documents for f in got) == len(rows) == len(read)
     assert [r.doc_id for r in read] == [None, None, *sorted(i for i, _ in rows if i is not None)]
@@ -57,7 +59,7 @@ def test_documents_come_back_in_order(spark, tmp_dir, tokenizer):
         tokens = flat[r.start:r.start + r.n_tokens]
         assert r.doc_id is None or tokens == by_id[r.doc_id]
         assert r.ids_crc32 == zlib.crc32(np.array(tokens, np.uint32).tobytes())
-        assert masks[r.start:r.start + r.n_tokens] == [1] * (r.n_tokens - 1) + [2]
+        assert ends[r.start:r.start + r.n_tokens] == [False] * (r.n_tokens - 1) + [True]
     assert read[-1].start + read[-1].n_tokens == len(flat)
 
 
