@@ -22,6 +22,9 @@ GOLD_COLUMNS: tuple[str, ...] = (
     "constructor_name", "constructor_nationality", "race_position", "qualifying_position",
 )
 
+# Partition column of a gold table that is kept up to date season by season.
+SEASON = "season"
+
 # What the gold table uses of each source, besides its key.
 GOLD_INPUTS: dict[str, tuple[str, ...]] = {
     "results": ("raceId", "driverId", "constructorId", "position"),
@@ -44,15 +47,16 @@ def silver_tables(tables: Mapping[str, DataFrame], at: _dt.datetime | None = Non
     return {n: silver_table(n, df, at) for n, df in tables.items() if n in reg}
 
 
-def race_results(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Gold rows from the six silver tables (unsorted; the sink sorts by date).
+def race_results(silver: Mapping[str, DataFrame], with_ids: bool = False) -> DataFrame:
+    """Gold rows from the six silver tables (unsorted; the sink sorts by date), also naming their sources if ``with_ids``.
 
     Results whose driver, constructor, race or circuit is missing are dropped;
     each qualifying row of the same race and driver gives its own row, and a
     result without one gets ``Unknown``.
     """
+    ids = ["resultid", "raceid", "qualifyid"] if with_ids else []
     fact = silver["results"].select(
-        "raceid", "driverid", "constructorid", F.col("position").alias("race_position"))
+        *ids[:1], "raceid", "driverid", "constructorid", F.col("position").alias("race_position"))
     lookups = [
         Lookup(silver["drivers"], ("driverid",),
                {"forename": "driver_forename", "surname": "driver_surname",
@@ -64,10 +68,10 @@ def race_results(silver: Mapping[str, DataFrame]) -> DataFrame:
         Lookup(silver["circuits"], ("circuitid",),
                {"name": "circuit_name", "location": "circuit_location", "country": "circuit_country"}),
         Lookup(silver["qualifying"], ("raceid", "driverid"),
-               {"position": "qualifying_position"}, required=False),
+               {"position": "qualifying_position"} | {c: c for c in ids[2:]}, required=False),
     ]
     joined = denormalize(fact, lookups, defaults={c: UNKNOWN for c in GOLD_COLUMNS})
-    return joined.select(*GOLD_COLUMNS)
+    return joined.select(*GOLD_COLUMNS, *ids)
 
 
 def gold_from_tables(tables: Mapping[str, DataFrame], at: _dt.datetime | None = None) -> DataFrame:
