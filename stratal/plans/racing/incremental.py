@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratal.functions.text import NA_TOKEN
-from stratal.operators import merge
+from stratal.operators import merge, versions
 from stratal.operators.clean import conform
 from stratal.operators.validate import ReferenceRule, ValueRule, split_valid
 from stratal.plans.racing.tables import registry
@@ -51,6 +51,16 @@ def merge_silver_results(spark: SparkSession, table: str, batch: DataFrame,
                      on_change=restamp)
 
 
+def merge_results_history(spark: SparkSession, table: str, batch: DataFrame, number: int, width: int = RESULT_BUCKET_WIDTH) -> None:
+    """Merge delivery ``number`` of landed results into the history of the silver results."""
+    versions.merge_history(spark, table, _silver_rows(batch), number, ["resultid"], result_buckets(width))
+
+
+def results_history(spark: SparkSession, table: str) -> DataFrame:
+    """Every version of every silver result with the deliveries at which it was valid, without audit columns."""
+    return versions.read_history(spark, table, ["resultid"], ignored=["processed_date", "is_valid"])
+
+
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
     """The silver columns of a mergeable table (ranking and bucket hidden)."""
     df = spark.table(table)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratal.functions.text import UNKNOWN
 from stratal.operators import clean, quality
 from stratal.operators.enrich import Lookup, denormalize
-from stratal.plans.racing import analyses, audits, careers, incremental, models, reports
+from stratal.plans.racing import analyses, audits, careers, features, incremental, models, reports
 from stratal.plans.racing.gold import GOLD_COLUMNS, GOLD_TABLE, gold_from_tables, silver_tables
 from stratal.plans.racing.refresh import build_gold, build_silver, prepare_layers, promote_bronze
 from stratal.plans.racing.tables import (
@@ -447,3 +447,8 @@ def race_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One nested document per race."""
     names = ("races", "circuits", "results", "drivers", "constructors", "qualifying", "lap_times", "pit_stops")
     return careers.race_documents(**load(spark, folder, names))
+
+
+def prerace_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings, experience and form of each entry's driver before the race."""
+    return features.prerace_features(**load(spark, folder, ("results", "races", "driver_standings")))

@@ -695,3 +695,5 @@ SELECT constructor_nationality, wins, constructor_count, wins / constructor_coun
 FROM per_nationality WHERE constructor_count > 0
 ORDER BY wins DESC, constructor_nationality
 """
+
+PRERACE_FEATURES = UNIQUE_RESULTS + (_SQL_DIR / "prerace_features.sql").read_text()

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = ["circuits", "status", "seasons", "drivers", "constructors", "races", "results",
           "sprint_results", "qualifying", "lap_times", "pit_stops"]
+STANDINGS = ["driver_standings", "constructor_standings"]
 
 
 def data_dir(sf: str) -> str:
@@ -18,7 +19,7 @@ def data_dir(sf: str) -> str:
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in TABLES + STANDINGS:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
