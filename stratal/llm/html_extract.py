@@ -18,6 +18,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,6 +55,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Hosts whose wrappers a task holds at a time; further ones go out as they are and meet later.
 OPEN_HOSTS = 2000
 
+# Elements nested deeper than this only lend their text to the one around them.
+DEEPEST = 100
+
 Element = tuple[str, list]  # label, then texts and elements in page order
 
 
@@ -63,12 +67,23 @@ def parse(page: str) -> Element:
     A label is the tag with its classes, id and role, reduced to letters and hyphens.  Unclosed elements end where HTML lets them.
     """
     root: Element = ("", [])
-    stack, tags, at = [root], [""], 0
+    # Inline elements are open too, but their text goes to the block around them.
+    stack, tags, blocks, at = [root], [""], [0], 0
+    still_open: Counter[str] = Counter()
 
     def text(upto: int) -> None:
         if upto > at:
             stack[-1][1].append(html.unescape(page[at:upto]))
 
+    def close(first: int) -> None:
+        """End the element at place ``first`` and all inside it."""
+        still_open.subtract(tags[first:])
+        if len(blocks) > DEEPEST and blocks[-1] >= first:
+            stack[first - 1][1].append(" ")
+        while blocks[-1] >= first:
+            blocks.pop()
+        del stack[first:], tags[first:]
+
     for m in MARKUP.finditer(page):
         text(m.start())
         at = m.end()
@@ -78,24 +93,29 @@ def parse(page: str) -> Element:
         if not tag or tag in VOID:
             continue
         if m["end"]:
-            if tag in tags:
-                cut = len(tags) - 1 - tags[::-1].index(tag)
-                del stack[cut:], tags[cut:]
+            if still_open[tag] > 0:
+                last = len(tags) - 1
+                while tags[last] != tag:
+                    last -= 1
+                close(last)
             continue
         tokens = " ".join(map("".join, NAMES.findall(m["attrs"]))).lower().split()
         names = [name for t in tokens if (name := "-".join(re.findall(r"[a-z]+", t)))]
-        if tag not in BLOCKS and LEFT_OUT_NAMES.isdisjoint("-".join(names).split("-")):
-            if tag == "a":
-                names = ["a"]
-            else:
-                continue
-        while tag in CLOSED_BY.get(tags[-1], ()):
-            stack.pop()
-            tags.pop()
-        element: Element = (".".join([tag, *dict.fromkeys(names)]) if tag != "a" else "a", [])
-        stack[-1][1].append(element)
-        stack.append(element)
+        inline = tag not in BLOCKS and tag != "a" and LEFT_OUT_NAMES.isdisjoint("-".join(names).split("-"))
+        if not inline:
+            while tag in CLOSED_BY.get(tags[blocks[-1]], ()):
+                close(blocks[-1])
+            blocks.append(len(tags))
+        if inline or len(blocks) > DEEPEST:
+            if tag in BLOCKS:
+                stack[-1][1].append(" ")
+            stack.append(stack[-1])
+        else:
+            element: Element = (".".join([tag, *dict.fromkeys(names)]) if tag != "a" else "a", [])
+            stack[-1][1].append(element)
+            stack.append(element)
         tags.append(tag)
+        still_open[tag] += 1
     text(len(page))
     return root
 

@@ -39,7 +39,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/])(?<!==)(?=[+/A-Za-z]*[0-9])(?=[+/A-Z0-9]*[a-z])(?=[+/a-z0-9]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 # Names may follow a prefix, as in DB_USER, but a secret access key is no name.
 USER = re.compile(r"(?ai:(?<![a-z0-9])(?<!secret_)((?:user|client|account|access_?key)(?:_?(?:id|name))?))" + VALUE)
-ENDPOINT = re.compile(r"(?ai:\b[a-z][a-z0-9+]*://[^\s\"'<>]+|\b(?:[a-z0-9-]+\.)+[a-z]{2,}:[0-9]{2,5}\b)")
+# A match starts only where a run of such characters does, so that long runs are read once.
+ENDPOINT = re.compile(r"(?ai:(?<![\w+])[a-z][a-z0-9+]*+://[^\s\"'<>]+|(?<![\w.-])[a-z0-9][a-z0-9.-]*+:[0-9]{2,5}\b)")
+HOST = re.compile(r"(?ai:[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,}:[0-9]+)")
 BLANK = re.compile(r"\n[ \t\r]*\n")
 
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -91,7 +93,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         secrets = found.get("assign", []) + found["hex"] + found["key"]
         found["user"] = scope_join(users, secrets, breaks)
         if secrets:
-            endpoints = free([m.span() for m in ENDPOINT.finditer(text)])
+            endpoints = free([m.span() for m in ENDPOINT.finditer(text) if "://" in m[0] or HOST.fullmatch(m[0])])
             found["endpoint"] = scope_join(scope_join(endpoints, names, breaks), secrets, breaks)
     return sorted(((kind, s, e) for kind, spans in found.items() for s, e in spans),
                   key=lambda x: (x[1], KINDS.index(x[0]), x[2]))

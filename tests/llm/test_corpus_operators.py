@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -81,6 +82,14 @@ def test_secrets_of_environment_files_are_linked():
     assert [k for k, _, _ in secret_scan.find_spans(text)] == ["user", "assign", "endpoint"]
 
 
+def test_long_runs_are_scanned_in_linear_time():
+    for run in ("a-", "ab.cd", "a+", "secret ", "AKIA", "user=", "x://"):
+        text = "user=miner password=made-up-1 db.example.com:5432 " + run * (1_000_000 // len(run))  # made up for the test
+        start = time.process_time()
+        kinds = {k for k, _, _ in secret_scan.find_spans(text)}
+        assert {"user", "assign", "endpoint"} <= kinds and time.process_time() - start < 5, run
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     rng = random.Random(1)
     scores = {"".join(rng.choices("abc", k=rng.randint(1, 4))): -rng.random() * 9 for _ in range(30)}
@@ -242,6 +251,17 @@ def test_elements_that_hold_the_article_are_read_whatever_their_names():
                 assert "Tin and zinc. Related work Lead." in text(page) and "Home" not in text(page) and "First" not in text(page)
 
 
+def test_deep_nesting_and_inline_elements():
+    def text(page):
+        tree = html_extract.parse(page)
+        return html_extract.article_text(tree, html_extract.article_paths(html_extract.wrapper_of(tree)))
+
+    deep = "<article>" + "<div>" * 5000 + "Ore<div>and</div>tin" + "</div>" * 5000 + "<p>Zinc.</p></article>"
+    assert text(deep) == "Ore and tin Zinc."
+    assert text("<article>" + "<div><span>ore" * 20000 + "</article>").count("ore") == 20000
+    assert text("<article><p>Tin <span class='ad'>Buy <span>now</span> cheap ore</span>and <b>zi<i>nc</i></b>.<p>Lead</article>") == "Tin and zinc. Lead"
+
+
 def test_repeated_blocks_that_differ_late_are_slots():
     same = "The same long opening of every paragraph. " * 6
     blocks = "".join(f"<p>{same}{k}</p>" for k in range(4))
