@@ -1,4 +1,4 @@
-"""What was known of a driver before each race, for training and scoring models."""
+"""What was known of a driver before each race, and how each car's pace changed during it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratal.operators.history import with_history
-from stratal.plans.racing.analyses import unique_results
+from stratal.operators.segments import stretches
+from stratal.plans.racing.analyses import distinct_laps, unique_results
 
 # Rounds of a season that share a time bucket.
 ROUNDS = 64
 # Results that the driver's form is taken from.
 FORM = 5
+# What another stretch of steady pace must save in squared milliseconds, about one lap that is 3.2 seconds off.
+PACE_PENALTY = 10_000_000
 
 
 def prerace_features(results: DataFrame, races: DataFrame, driver_standings: DataFrame) -> DataFrame:
@@ -48,3 +51,18 @@ def prerace_features(results: DataFrame, races: DataFrame, driver_standings: Dat
                     F.coalesce("before_starts", F.lit(0)).alias("starts"), F.coalesce("before_wins", F.lit(0)).alias("wins"),
                     F.coalesce("visits", F.lit(0)).alias("circuit_starts"),
                     F.when(F.size(form) > 0, total / F.size(form)).alias("recent_order")))
+
+
+def pace_changes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Each car's race in stretches of steady pace, with the pit stops that fall in each.
+
+    Missing laps do not end a stretch.  A series holds one car's laps in one race.
+    """
+    car = ["raceId", "driverId"]
+    paces = stretches(distinct_laps(lap_times), car, "lap", "milliseconds", PACE_PENALTY)
+    stops = pit_stops.select(*car, "stop", F.col("lap").alias("stop_lap"))
+    stopped = (paces.join(stops, car).where(F.col("stop_lap").between(F.col("start"), F.col("end")))
+               .groupBy(*car, "stretch").agg(F.countDistinct("stop").alias("stops")))
+    return paces.join(stopped, [*car, "stretch"], "left").select(
+        *car, "stretch", F.col("start").cast("int").alias("start_lap"), F.col("end").cast("int").alias("end_lap"), F.col("size").alias("laps"),
+        F.col("mean").alias("mean_ms"), F.coalesce("stops", F.lit(0)).alias("stops"))

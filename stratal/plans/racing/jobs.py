@@ -452,3 +452,8 @@ def race_documents(spark: SparkSession, folder: str) -> DataFrame:
 def prerace_features(spark: SparkSession, folder: str) -> DataFrame:
     """Standings, experience and form of each entry's driver before the race."""
     return features.prerace_features(**load(spark, folder, ("results", "races", "driver_standings")))
+
+
+def pace_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady pace of every car in every race."""
+    return features.pace_changes(**load(spark, folder, ("lap_times", "pit_stops")))
