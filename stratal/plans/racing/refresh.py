@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stratal.plans.racing.gold import GOLD_COLUMNS, GOLD_TABLE, race_results
 from stratal.plans.racing.tables import GOLD_SOURCES, registry
 from stratal.operators.clean import conform
+from stratal.operators.merge import table_detail
+from stratal.plans.racing.audits import audit_all_layers
 from stratal.sources import store
 from stratal.sources.ingest import LandingReport, ingest_folder
 from stratal.specs import Layers
@@ -77,6 +79,19 @@ def refresh(spark: SparkSession, folder: str, layers: Layers,
     return build_gold(spark, layers, fmt)
 
 
+def refresh_and_publish(spark: SparkSession, folder: str, layers: Layers, published: str, fmt: str = store.DEFAULT_FORMAT) -> DataFrame:
+    """Refresh ``layers`` from a landing folder, audit them, and publish their gold table only if no check fails.
+
+    Readers use the gold table of the layer ``published``.  Until the audit has passed it keeps its rows; then it is pointed at
+    the audited files, which are not copied.  Returns the failed checks.
+    """
+    refresh(spark, folder, layers, fmt=fmt)
+    failed = audit_all_layers(spark, layers).where("not passed and check_name <> 'all'")
+    if failed.isEmpty():
+        store.point_table(spark, published, GOLD_TABLE, table_detail(spark, f"{layers.gold}.{GOLD_TABLE}", "Location"), fmt)
+    return failed
+
+
 def stored_tables(spark: SparkSession, layers: Layers) -> DataFrame:
     """(layer, table_name, format, rows) of every stored table of the four layers."""
     frames = []

@@ -173,15 +173,21 @@ def publish(df: DataFrame, layer: str, table: str, layer_location: str,
     if partition_by:
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{version}`")
         return version
+    point_table(spark, layer, table, version, fmt)
+    return version
+
+
+def point_table(spark: SparkSession, layer: str, table: str, version: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Make a published table read the complete files of ``version``, in one catalog change if its columns stay the same."""
+    name = f"{_quote(layer)}.{_quote(table)}"
     written = spark.read.format(fmt).load(version).schema.simpleString()
     if table_exists(spark, layer, table):
         if spark.table(f"{layer}.{table}").schema.simpleString() == written:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
             spark.catalog.refreshTable(f"{layer}.{table}")
-            return version
+            return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")
-    return version
 
 
 def row_counts(spark: SparkSession, layer: str, tables: Sequence[str],
