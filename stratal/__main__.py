@@ -1,6 +1,7 @@
-"""Command line: run the layered refresh, or one job, on a Spark session.
+"""Command line: run the layered refresh, take in a new delivery, or run one job, on a Spark session.
 
     python -m stratal refresh --landing /landing/f1 --root /shared/lake --name prod
+    python -m stratal update --landing /landing/f1-late --root /shared/lake --name prod
     python -m stratal job top_race_winners --tables /data/feeds --out /data/out/top_race_winners
     python -m stratal list
 
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from stratal.plans.racing import jobs
 from stratal.plans.racing.audits import audit_all_layers
 from stratal.plans.racing.refresh import refresh
+from stratal.plans.racing.updates import delivered_tables, update_layers
 from stratal.specs import Layers
 
 
@@ -35,12 +37,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stratal")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="landing folder -> raw, bronze, silver, gold, then audit")
-    r.add_argument("--landing", required=True)
-    r.add_argument("--root", required=True, help="storage root of the layer namespaces")
-    r.add_argument("--name", default="main", help="suffix of the layer namespace names")
-    r.add_argument("--fail-on-audit", action="store_true")
-    r.add_argument("--standings", action="store_true", help="the championship-standing feeds are delivered too")
-    r.add_argument("--format", default="parquet", help="table format of all layers")
+    u = sub.add_parser("update", help="take a new delivery into the layers, changing only what it touches, then audit")
+    for p in (r, u):
+        p.add_argument("--landing", required=True)
+        p.add_argument("--root", required=True, help="storage root of the layer namespaces")
+        p.add_argument("--name", default="main", help="suffix of the layer namespace names")
+        p.add_argument("--fail-on-audit", action="store_true")
+        p.add_argument("--standings", action="store_true", help="the championship-standing feeds are delivered too")
+        p.add_argument("--format", default="parquet", help="table format of all layers")
     j = sub.add_parser("job", help="run one job on a folder of NAME.parquet tables")
     j.add_argument("name", choices=job_names())
     j.add_argument("--tables", required=True)
@@ -52,9 +56,12 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(job_names()))
         return
     spark = SparkSession.builder.appName("stratal").getOrCreate()
-    if args.command == "refresh":
+    if args.command in ("refresh", "update"):
         layers = Layers.under(args.root.rstrip("/"), args.name)
-        refresh(spark, args.landing, layers, include_standings=args.standings, fmt=args.format)
+        if args.command == "refresh":
+            refresh(spark, args.landing, layers, include_standings=args.standings, fmt=args.format)
+        else:
+            update_layers(spark, delivered_tables(spark, args.landing), layers, args.format)
         audit_all_layers(spark, layers, fail=args.fail_on_audit, include_standings=args.standings).show(200, truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -35,7 +35,7 @@ def steady_stretches(values: np.ndarray, penalty: float) -> list[int]:
         apart = squares[start] - squares[ends] - (total[start] - total[ends]) ** 2 / (ends - start)
         costs = apart + cost[ends]
         cheap = np.flatnonzero(costs <= costs.min() + SLACK)
-        best = cheap[np.lexsort((-ends[cheap], count[ends[cheap]]))[0]]
+        best = cheap[0] if len(cheap) == 1 else cheap[np.lexsort((-ends[cheap], count[ends[cheap]]))[0]]
         cost[start], count[start], then[start] = costs[best] + penalty, count[ends[best]] + 1, ends[best]
         ends = np.append(ends[costs <= cost[start] + SLACK], start)
     out, at = [], 0

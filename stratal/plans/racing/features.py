@@ -60,9 +60,10 @@ def pace_changes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     car = ["raceId", "driverId"]
     paces = stretches(distinct_laps(lap_times), car, "lap", "milliseconds", PACE_PENALTY)
-    stops = pit_stops.select(*car, "stop", F.col("lap").alias("stop_lap"))
-    stopped = (paces.join(stops, car).where(F.col("stop_lap").between(F.col("start"), F.col("end")))
-               .groupBy(*car, "stretch").agg(F.countDistinct("stop").alias("stops")))
-    return paces.join(stopped, [*car, "stretch"], "left").select(
+    # A car's few stops travel as one list, so its laps are cut only once.
+    stops = pit_stops.groupBy(*car).agg(F.collect_set(F.struct("stop", "lap")).alias("stops"))
+    inside = F.filter("stops", lambda s: s["lap"].between(F.col("start"), F.col("end")))
+    count = F.size(F.array_distinct(F.transform(inside, lambda s: s["stop"])))
+    return paces.join(stops, car, "left").select(
         *car, "stretch", F.col("start").cast("int").alias("start_lap"), F.col("end").cast("int").alias("end_lap"), F.col("size").alias("laps"),
-        F.col("mean").alias("mean_ms"), F.coalesce("stops", F.lit(0)).alias("stops"))
+        F.col("mean").alias("mean_ms"), F.when(F.col("stops").isNull(), 0).otherwise(count).cast("long").alias("stops"))
