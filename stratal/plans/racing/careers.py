@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratal.operators.clean import dedupe
+from stratal.operators.ranking import order_strengths
 from stratal.operators.windows import rank_by_levels
 from stratal.plans.racing.analyses import unique_results
 
@@ -91,3 +92,13 @@ def race_documents(races: DataFrame, circuits: DataFrame, results: DataFrame, dr
     out = races.join(place, "circuitId", "left").join(listed, "raceId", "left")
     return out.select("raceId", "year", "round", "name", "date", "circuit",
                       F.coalesce("entries", F.array().cast(listed.schema["entries"].dataType)).alias("entries"))
+
+
+def driver_strength(results: DataFrame) -> DataFrame:
+    """(driverId, strength, races): all drivers of all eras on one scale, from whole finishing orders.
+
+    A driver's chance of winning a race is their strength divided by that of all entered.  Of a driver's results in one race the best counts.
+    """
+    places = (unique_results(results, "raceId", "driverId", "positionOrder").dropna(subset=["raceId", "driverId"])
+              .groupBy("raceId", "driverId").agg(F.min(F.struct("positionOrder", "resultId")).alias("place")))
+    return order_strengths(places, "raceId", "driverId", "place")

@@ -457,3 +457,13 @@ def prerace_features(spark: SparkSession, folder: str) -> DataFrame:
 def pace_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of steady pace of every car in every race."""
     return features.pace_changes(**load(spark, folder, ("lap_times", "pit_stops")))
+
+
+def driver_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of every driver, from the finishing orders of all races."""
+    return careers.driver_strength(load_one(spark, folder, "results"))
+
+
+def discover_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal set of columns that identifies the rows of a feed."""
+    return audits.discover_keys(load(spark, folder))
