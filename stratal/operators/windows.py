@@ -17,6 +17,22 @@ from pyspark.sql import functions as F
 
 # Rows of a running-sum window never exceed one chunk of the ordering column.
 DEFAULT_CHUNK = 4096
+# Narrow rows that one task sorts or hashes at once, in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks should share the rows of a stored table."""
+    return table.count() // ROWS_PER_TASK + 1
+
+
+def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``rows`` hash-partitioned by ``keys`` into ``tasks`` partitions; unchanged if there are no more tasks than cores.
+
+    Spark joins partitions by their compressed size, and narrow sorted rows shrink so well that many millions of them would
+    meet in one task.  A number given by rows keeps a task's memory the same however large the table is.
+    """
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
 def chunked_running_sum(df: DataFrame, partition: Sequence[str], order: Sequence[str],

@@ -18,7 +18,7 @@ from stratal.functions.times import gap_to_ms, lap_time_to_ms, race_time_to_ms
 from stratal.operators.clean import deciding_columns, dedupe
 from stratal.operators.graph import component_sizes, connected_components, star_edges
 from stratal.operators.stats import ols_score, pearson_r
-from stratal.operators.windows import chunked_running_sum, rank_by_levels
+from stratal.operators.windows import chunked_running_sum, dealt, rank_by_levels, tasks_for
 
 # A status counts as reaching the finish: "Finished", or lapped "+N Lap(s)".
 FINISHED_STATUS = r"^(Finished|\+[0-9]+ Laps?)$"
@@ -32,10 +32,11 @@ def unique_results(results: DataFrame, *used: str) -> DataFrame:
     return dedupe(deciding_columns(results, ["resultId"], used or results.columns), ["resultId"])
 
 
-def distinct_laps(lap_times: DataFrame) -> DataFrame:
+def distinct_laps(lap_times: DataFrame, tasks: int | None = None) -> DataFrame:
     """Lap times without exact repeats, hash-partitioned by car so that the
     per-car aggregates that follow reuse this one shuffle."""
-    return (lap_times.repartition("raceId", "driverId")
+    car = ("raceId", "driverId")
+    return (dealt(lap_times.repartition(*car), tasks or tasks_for(lap_times), *car)
             .dropDuplicates(["raceId", "driverId", "lap"]))
 
 
@@ -325,12 +326,13 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
 
 
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
-    laps = distinct_laps(lap_times)
+    tasks = tasks_for(lap_times)
+    laps = distinct_laps(lap_times, tasks)
     w_car = Window.partitionBy("raceId", "driverId").orderBy("lap")
     elapsed = laps.select("raceId", "driverId", "lap",
                           F.sum("milliseconds").over(w_car).alias("elapsed_ms"))
     w_lap = Window.partitionBy("raceId", "lap")
-    return elapsed.select("raceId", "driverId", "lap", "elapsed_ms",
+    return dealt(elapsed, tasks, "raceId", "lap").select("raceId", "driverId", "lap", "elapsed_ms",
                           (F.col("elapsed_ms") - F.min("elapsed_ms").over(w_lap)).alias("gap_ms"))
 
 
