@@ -18,3 +18,7 @@ def _dealt_by_rows(spark, monkeypatch, analysis) -> int:
 
 def test_overtakes_per_race(spark, monkeypatch):
     assert _dealt_by_rows(spark, monkeypatch, analyses.overtakes_per_race) == 1
+
+
+def test_gap_to_leader(spark, monkeypatch):
+    assert _dealt_by_rows(spark, monkeypatch, analyses.gap_to_leader) == 2
