@@ -22,3 +22,7 @@ def test_overtakes_per_race(spark, monkeypatch):
 
 def test_gap_to_leader(spark, monkeypatch):
     assert _dealt_by_rows(spark, monkeypatch, analyses.gap_to_leader) == 2
+
+
+def test_laps_led(spark, monkeypatch):
+    assert _dealt_by_rows(spark, monkeypatch, analyses.laps_led) == 1
