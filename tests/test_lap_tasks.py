@@ -26,3 +26,7 @@ def test_gap_to_leader(spark, monkeypatch):
 
 def test_laps_led(spark, monkeypatch):
     assert _dealt_by_rows(spark, monkeypatch, analyses.laps_led) == 1
+
+
+def test_lap_time_consistency(spark, monkeypatch):
+    assert _dealt_by_rows(spark, monkeypatch, analyses.lap_time_consistency) == 1
