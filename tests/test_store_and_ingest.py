@@ -91,3 +91,13 @@ def test_publish_refuses_to_replace_a_managed_table(spark):
     with pytest.raises(ValueError, match="managed"):
         store.publish(spark.createDataFrame([(2,)], "v int"), layers.gold, "m", layers.location(layers.gold))
     assert [r.v for r in store.read(spark, layers.gold, "m").collect()] == [1]
+
+
+def test_folder_of_part_files_lands_as_one_file(spark, tmp_dir):
+    spark.range(100).repartition(4).write.option("header", "true").csv(f"{tmp_dir}/large.csv")
+    _write(os.path.join(tmp_dir, "small.csv"), "id\n7\n")
+    os.makedirs(f"{tmp_dir}/older")
+    _write(os.path.join(tmp_dir, "older", "large.csv"), "id\n1\n")
+    report = ingest_folder(spark, tmp_dir, fresh_layers(spark).raw)
+    assert {r.table_name: (r.files, r.rows) for r in report.landed.collect()} == {"large": (1, 100), "small": (1, 1)}
+    assert report.skipped == []
