@@ -60,7 +60,8 @@ def order_strengths(orders: DataFrame, race: str, competitor: str, place: str, t
         chances = F.col("chances") + 2 / (strength + 1)
         plain = F.log(won / chances)
         latest = F.struct((plain - x).alias("change"), plain.alias("plain"))
-        return state.join(sums, "who").select(
+        # Remembered passes are wide, and copying them to every task in each pass would send them through the driver process.
+        return state.hint("merge").join(sums, "who").select(
             "who", "x", F.slice(F.concat(F.array(latest), "passes"), 1, REMEMBERED).alias("passes"), "races",
             (F.col("likelihood") + x - 2 * F.log1p(strength)).alias("likelihood"),
             (F.abs(won - strength * chances) * (1 + strength) ** 2 / (2 * strength)).alias("off"))

@@ -51,3 +51,18 @@ def test_best_result_of_a_driver_counts(spark):
     got = {r.driverId: r for r in driver_strength(spark.createDataFrame(rows, "resultId long, raceId long, driverId long, positionOrder int")).collect()}
     assert got[1].races == 1 and got[1].strength > 1 > got[2].strength
     assert got[1].strength * got[2].strength == pytest.approx(1, rel=0.01)
+
+
+def test_remembered_passes_are_not_broadcast(spark, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    observe = frame.observe
+
+    def noted(self, *args):
+        plans.append(self._jdf.queryExecution().sparkPlan().toString())
+        return observe(self, *args)
+
+    monkeypatch.setattr(frame, "observe", noted)
+    orders = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (2, 2, 1), (2, 1, 2)], "race int, who int, place int")
+    assert order_strengths(orders, "race", "who", "place").count() == 2
+    # The first join in a plan is its last: the sums of a pass meet the strengths before it.
+    assert plans and all(plan[:plan.index("Join")].endswith("SortMerge") for plan in plans)
