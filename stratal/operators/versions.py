@@ -5,7 +5,7 @@ The history therefore only stores, for every key, the rows that ranked before al
 delivery that brought it.  A late delivery adds such a row between stored ones, which shortens the period before it, and removes
 those that it outranks.  The outcome does not depend on the order of arrival.
 
-The table is bucketed by key, like other tables that are merged.  Only buckets whose history changes are rewritten.
+The table is bucketed by key, like other tables that are merged.  Only buckets whose history changes are replaced.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratal.operators.merge import BUCKET, RANK, BucketFn, hash_buckets, point_partitions, table_detail
-from stratal.session import checkpoint_root
 
 FROM, TO = "valid_from", "valid_to"
 
@@ -37,23 +36,23 @@ def merge_history(spark: SparkSession, table: str, delivery: DataFrame, number:
     if not spark.catalog.tableExists(table):
         first_ranked(rows, keys).hint("rebalance", F.col(BUCKET)).write.format(fmt).partitionBy(BUCKET).saveAsTable(table)
         return
-    checkpoint_root(spark)
     current = spark.table(table)
-    rows = rows.select(*current.columns).checkpoint()
+    rows = rows.select(*current.columns)
     # Buckets, which are limited in number, come to the driver.
     touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
     stored = current.where(F.col(BUCKET).isin(touched))
-    merged = first_ranked(stored.unionByName(rows), keys).checkpoint()
+    # The merged buckets are written once, and those that have changed take the place of the stored ones.
+    version = f"{table_detail(spark, table, 'Location').rstrip('/')}/_v-{uuid.uuid4().hex[:12]}"
+    provider = table_detail(spark, table, "Provider").lower()
+    (first_ranked(stored.unionByName(rows), keys).hint("rebalance", F.col(BUCKET)).write
+     .format(provider).partitionBy(BUCKET).save(version))
+    merged = spark.read.format(provider).schema(current.schema).load(version)
     # A history changes only by gaining a row: a delivery that comes again adds none.
     known = stored.select(*[F.col(c).alias(f"_old_{c}") for c in (*keys, FROM, RANK)])
     same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in (*keys, FROM, RANK)]
     changed = sorted(r[0] for r in merged.join(known, same, "left_anti").select(BUCKET).distinct().collect())
-    if not changed:
-        return
-    version = f"{table_detail(spark, table, 'Location').rstrip('/')}/_v-{uuid.uuid4().hex[:12]}"
-    (merged.where(F.col(BUCKET).isin(changed)).hint("rebalance", F.col(BUCKET)).write
-     .format(table_detail(spark, table, "Provider").lower()).partitionBy(BUCKET).save(version))
-    point_partitions(spark, table, BUCKET, version, changed)
+    if changed:
+        point_partitions(spark, table, BUCKET, version, changed)
 
 
 def read_history(spark: SparkSession, table: str, keys: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:

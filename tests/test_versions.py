@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratal.operators.versions import as_of
+from stratal.operators.versions import as_of, merge_history, read_history
 from stratal.plans.racing import incremental
 from stratal.plans.racing.gold import silver_table
 from stratal.plans.racing.jobs import fresh_layers
@@ -40,3 +40,14 @@ def test_results_as_of_every_delivery(spark, data_root):
     a, b = history.alias("a"), history.alias("b")
     touching = a.join(b, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in values] + [F.col("a.valid_to") + 1 == F.col("b.valid_from")])
     assert touching.count() == 0
+
+
+def test_merged_buckets_are_written_once(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a merge copied its rows besides writing them")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    table = f"{fresh_layers(spark).silver}.kept"
+    for number, rank in ((1, 5), (3, 1), (2, 3), (2, 3)):
+        merge_history(spark, table, spark.createDataFrame([(7, f"v{number}", rank)], "id int, v string, _rank int"), number, ["id"])
+    assert _rows(read_history(spark, table, ["id"])) == Counter({(7, "v1", 1, 1): 1, (7, "v2", 2, 2): 1, (7, "v3", 3, None): 1})
