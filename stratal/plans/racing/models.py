@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratal.functions.text import NA_TOKEN
+from stratal.operators.effects import additive_effects
 from stratal.operators.encoding import target_encode
 from stratal.operators.graph import connected_components
 from stratal.plans.racing.analyses import distinct_laps, unique_results
@@ -144,7 +145,7 @@ def pace_clusters(lap_times: DataFrame, results: DataFrame, k: int = 4, seed: in
 def driver_car_effects(results: DataFrame) -> DataFrame:
     """The finishing place to expect from each driver in an average car, and from each constructor.
 
-    A driver's and a constructor's value add up to the place; a sparse linear regression on the mean place of every
+    A driver's and a constructor's value add up to the place; a least-squares fit on the mean place of every
     driver and constructor pair, weighted by its results, makes the squared error over all results least.  Only drivers and
     constructors that results connect can be compared, so the constructors of each connected group average to zero.
     Returns entity_type, entity_id, expected_order, entries.  Results without a driver, constructor or place are left out.
@@ -158,23 +159,20 @@ def driver_car_effects(results: DataFrame) -> DataFrame:
     if overall is None:
         return spark.createDataFrame([], "entity_type string, entity_id bigint, expected_order double, entries bigint")
 
-    indexer = StringIndexer(inputCols=ids, outputCols=["driver", "car"]).fit(pairs)
-    model = Pipeline(stages=[
-        OneHotEncoder(inputCols=["driver", "car"], outputCols=["driver_flags", "car_flags"], dropLast=False),
-        VectorAssembler(inputCols=["driver_flags", "car_flags"], outputCol="features"),
-        LinearRegression(labelCol="place", weightCol="entries", solver="l-bfgs", maxIter=2000, tol=1e-13),
-    ]).fit(indexer.transform(pairs)).stages[-1]
+    cars = (additive_effects(pairs.select(F.col("driverId").cast("long").alias("a"), F.col("constructorId").cast("long").alias("b"),
+                                          F.col("entries").alias("n"), F.col("place").alias("value")))
+            .select(F.col("b").alias("constructorId"), F.col("n").alias("weight"), "effect"))
     # Even numbers stand for drivers and odd ones for constructors, as vertices of one graph.
-    vertices = [2 * int(label) + kind for kind, labels in enumerate(indexer.labelsArray) for label in labels]
-    effects = spark.createDataFrame(list(zip(vertices, model.coefficients.toArray().tolist())), "id bigint, effect double")
-    links = pairs.select((2 * F.col("driverId")).alias("src"), (2 * F.col("constructorId") + 1).alias("dst"), "entries")
-    entries = (links.select(F.explode(F.array("src", "dst")).alias("id"), "entries")
-               .groupBy("id").agg(F.sum("entries").alias("entries")))
+    links = pairs.select((2 * F.col("driverId")).alias("src"), (2 * F.col("constructorId") + 1).alias("dst"))
+    drivers = pairs.join(cars, "constructorId").groupBy("driverId").agg(
+        F.sum("entries").alias("entries"), (F.sum(F.col("entries") * (F.col("place") - F.col("effect"))) / F.sum("entries")).alias("effect"))
+    effects = (drivers.select((2 * F.col("driverId")).alias("id"), "effect", "entries")
+               .unionByName(cars.select((2 * F.col("constructorId") + 1).alias("id"), "effect", F.col("weight").alias("entries"))))
     is_car = F.col("id") % 2 != 0
-    entities = effects.join(entries, "id").join(connected_components(effects, links), "id")
+    entities = effects.join(connected_components(effects, links), "id")
     level = entities.where(is_car).groupBy("component").agg(
         (F.sum(F.col("effect") * F.col("entries")) / F.sum("entries")).alias("level"))
-    expected = F.when(is_car, F.col("effect") - F.col("level") + overall).otherwise(F.col("effect") + F.col("level") + model.intercept)
+    expected = F.when(is_car, F.col("effect") - F.col("level") + overall).otherwise(F.col("effect") + F.col("level"))
     return entities.join(level, "component").select(
         F.when(is_car, "constructor").otherwise("driver").alias("entity_type"),
         F.floor(F.col("id") / 2).alias("entity_id"), expected.alias("expected_order"), "entries")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from stratal.operators import effects
 from stratal.plans.racing import jobs, models
 
 
@@ -72,6 +73,20 @@ def test_a_pair_without_rivals_gets_its_mean_place(spark):
     assert models.driver_car_effects(results.limit(0)).count() == 0
 
 
+def test_effects_along_a_chain_take_few_passes(spark, monkeypatch):
+    # Each driver moves on to the next constructor, so that only the whole chain compares its two ends.
+    value = [(3 * i) % 11 for i in range(120)]
+    pairs = [(d, d + k, 1 + (d + k) % 3, float(value[d] + (7 * (d + k)) % 5)) for d in range(119) for k in (0, 1)]
+    rows = spark.createDataFrame(pairs, "a long, b long, n long, value double")
+    passes, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self, *args: passes.append(1) or checkpoint(self, *args))
+    for limit, most in ((200, 8), (60, 60)):
+        passes.clear()
+        got = {r.b: r.effect for r in effects.additive_effects(rows, limit=limit).collect()}
+        assert all(abs(got[b] - got[0] - (7 * b) % 5) < 1e-4 for b in range(120))
+        assert len(passes) <= most
+
+
 def test_every_driver_with_laps_gets_one_cluster(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     clusters = jobs.driver_pace_clusters(spark, folder)
