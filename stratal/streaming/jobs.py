@@ -85,7 +85,7 @@ def _upsert_latest(table: str, keys: list[str], progress: list[str], bucket: mer
         ranked = batch.withColumn(merge.RANK, F.struct(*[(-F.col(c)).alias(c) for c in progress]))
         if not spark.catalog.tableExists(table):
             merge.create_bucketed(ranked.limit(0), table, keys, bucket)
-        merge.merge_into(spark, table, ranked, keys, bucket)
+        merge.merge_into(spark, table, ranked, keys, bucket, distinct_keys=True)
 
     return upsert
 
