@@ -131,7 +131,9 @@ def pace_clusters(lap_times: DataFrame, results: DataFrame, k: int = 4, seed: in
         F.coalesce(F.stddev_samp("rel"), F.lit(0.0)).alias("spread_rel_pace"),
         F.avg((F.col("rel") <= 1.01).cast("double")).alias("share_near_pace"),
         F.count(F.lit(1)).cast("double").alias("races"))
-    profile = profile.join(finishes, "driverId", "left").fillna({"finish_share": 0.0})
+    checkpoint_root(lap_times.sparkSession)
+    # Scaling, clustering and the result each read the profiles, which take several passes over the laps.
+    profile = profile.join(finishes, "driverId", "left").fillna({"finish_share": 0.0}).checkpoint()
     features = ["mean_rel_pace", "spread_rel_pace", "share_near_pace", "races", "finish_share"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),

@@ -129,3 +129,8 @@ def test_no_single_partition_window_over_fact_rows(spark, data_root):
                 assert not any("FileScan" in line for line in head), name
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_pace_clusters_read_the_laps_before_they_return(spark, data_root):
+    clusters = jobs.driver_pace_clusters(spark, os.path.join(data_root, "sf0.01"))
+    assert clusters.inputFiles() == []
