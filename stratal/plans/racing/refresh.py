@@ -18,6 +18,7 @@ from stratal.plans.racing.gold import GOLD_COLUMNS, GOLD_TABLE, race_results
 from stratal.plans.racing.tables import GOLD_SOURCES, registry
 from stratal.operators.clean import conform
 from stratal.operators.merge import table_detail
+from stratal.operators.windows import dealt, tasks_for
 from stratal.plans.racing.audits import audit_all_layers
 from stratal.sources import store
 from stratal.sources.ingest import LandingReport, ingest_folder
@@ -48,7 +49,10 @@ def build_silver(spark: SparkSession, layers: Layers, include_standings: bool =
 
     def build(name: str) -> None:
         spec = reg[name]
-        silver = conform(store.read(spark, layers.bronze, name), spec.keys, spec.sentinels, at=at)
+        rows = store.read(spark, layers.bronze, name)
+        # Conforming sorts the rows that a task holds.  The laps of one car stay together, which shrinks files.
+        rows = dealt(rows, tasks_for(rows), *spec.keys[:2])
+        silver = conform(rows, spec.keys, spec.sentinels, at=at)
         store.overwrite(silver, layers.silver, name, fmt)
 
     store.for_each(built, build)

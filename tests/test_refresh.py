@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from stratal.operators import windows
 from stratal.plans.racing.audits import audit_all_layers, check_layers
 from stratal.plans.racing.jobs import fresh_layers
-from stratal.plans.racing.refresh import refresh
+from stratal.plans.racing.refresh import build_silver, refresh
 from stratal.sources import store
 
 FILES = {
@@ -68,3 +69,12 @@ def test_audit_reports_every_check_and_a_verdict(spark, tmp_dir):
     # Registered feeds that were not delivered fail their "exists" checks; nothing else fails.
     assert failed and {r.check_name for r in failed} <= {"exists", "key_columns", "audit_columns"}
     assert verdict.violations == len(failed) and not verdict.passed
+
+
+def test_silver_is_built_by_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
+    layers = fresh_layers(spark)
+    store.overwrite(spark.range(4000).selectExpr("id AS resultId", "'1' AS position"), layers.bronze, "results")
+    build_silver(spark, layers)
+    silver = store.read(spark, layers.silver, "results")
+    assert silver.count() == 4000 and len(silver.inputFiles()) > 200
