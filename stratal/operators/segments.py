@@ -3,7 +3,7 @@
 The cost of a cut is the squared distance of all values from the mean of their stretch, plus a penalty for each stretch.
 Working from the end of a series, the best cut from each place on follows from the best cuts from later places.  A
 place that is already worse than a cut at the present one can never come first again and is dropped, so that most series need
-few comparisons per value.
+few comparisons per value.  Short series are cut many at a time instead, with all their places compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 # Costs that differ by less are equal; sums of squares in double precision are off by far less.
 SLACK = 1e-3
+# Longest series that is cut together with others, and how many are.
+SHORT, TOGETHER = 256, 512
 
 
 def steady_stretches(values: np.ndarray, penalty: float) -> list[int]:
@@ -45,6 +47,50 @@ def steady_stretches(values: np.ndarray, penalty: float) -> list[int]:
     return out
 
 
+def _short_cuts(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(series, start, end) of every stretch of many short series, each cut as ``steady_stretches`` does."""
+    longest, every = int(sizes.max()), np.arange(len(sizes))
+    # Row k holds the k-th last value of each series, so that all series end in the same row.
+    back = np.arange(longest)[:, None]
+    held = back < sizes
+    x = np.where(held, values[np.where(held, starts + sizes - 1 - back, 0)], 0.0)
+    x = np.where(held, x - np.rint(x.sum(axis=0) / sizes), 0.0)
+    total, squares = (np.concatenate([np.zeros((1, len(sizes))), np.cumsum(v, axis=0)]) for v in (x, x * x))
+    cost = np.zeros((longest + 1, len(sizes)))
+    count, then = np.zeros(cost.shape, np.int32), np.zeros(cost.shape, np.int32)
+    for size in range(1, longest + 1):
+        # The first stretch of the last ``size`` values leaves 0 to size - 1 of them.
+        costs = (total[size] - total[:size]) ** 2
+        costs /= -np.arange(size, 0, -1.0)[:, None]
+        costs += squares[size] - squares[:size]
+        costs += cost[:size]
+        best = np.where(costs <= costs.min(axis=0) + SLACK, count[:size], longest + 1).argmin(axis=0)
+        cost[size], count[size], then[size] = costs[best, every] + penalty, count[best, every] + 1, best
+    found, left, open_ = [], sizes, every
+    while len(open_):
+        rest = then[left, open_]
+        found.append((open_, sizes[open_] - left, sizes[open_] - rest))
+        left, open_ = rest[rest > 0], open_[rest > 0]
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def cut_all(values: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(series, start, end) of the stretches of series that follow one another in ``values``, in order."""
+    starts, found = np.cumsum(sizes) - sizes, [(np.zeros(0, np.int64),) * 3]
+    by_size = np.argsort(sizes, kind="stable")
+    short = by_size[(sizes[by_size] > 0) & (sizes[by_size] <= SHORT)]
+    for k in range(0, len(short), TOGETHER):
+        some = short[k:k + TOGETHER]
+        series, first, end = _short_cuts(values, starts[some], sizes[some], penalty)
+        found.append((some[series], first, end))
+    for one in np.flatnonzero(sizes > SHORT):
+        ends = np.array(steady_stretches(values[starts[one]:starts[one] + sizes[one]], penalty))
+        found.append((np.full(len(ends), one), np.append(0, ends[:-1]), ends))
+    series, first, end = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((first, series))
+    return series[order], first[order], end[order]
+
+
 def stretches(rows: DataFrame, keys: list[str], position: str, value: str, penalty: float) -> DataFrame:
     """(keys, stretch, start, end, size, mean) for the series of every key, in order of ``position``.
 
@@ -53,16 +99,19 @@ def stretches(rows: DataFrame, keys: list[str], position: str, value: str, penal
     series = (rows.where(F.col(position).isNotNull() & F.col(value).isNotNull()).groupBy(*keys)
               .agg(F.sort_array(F.collect_list(F.struct(F.col(position).alias("at"), F.col(value).cast("double").alias("value")))).alias("_s"))
               .select(*keys, F.col("_s.at").alias("_at"), F.col("_s.value").alias("_values")))
-    found = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("mean", pa.float64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for values in batch.column("_values"):
-                x = values.values.to_numpy()
-                ends = steady_stretches(x, penalty)
-                out.append([{"first": a, "last": b - 1, "mean": float(x[a:b].mean())} for a, b in zip([0, *ends], ends)])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*keys, "_at")), pa.array(out, pa.list_(found))], [*keys, "_at", "_cut"])
+            column = batch.column("_values")
+            values, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64)
+            series, first, end = cut_all(values, sizes, penalty)
+            # Stretches follow one another without gaps.
+            means = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[series] + first) / (end - first) if len(series) else np.zeros(0)
+            cuts = pa.StructArray.from_arrays([pa.array(first.astype(np.int32)), pa.array((end - 1).astype(np.int32)), pa.array(means)],
+                                              ["first", "last", "mean"])
+            offsets = np.searchsorted(series, np.arange(len(sizes) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*keys, "_at")), pa.ListArray.from_arrays(pa.array(offsets), cuts)],
+                                             [*keys, "_at", "_cut"])
 
     part = T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType()), T.StructField("mean", T.DoubleType())])
     schema = T.StructType([*series.drop("_values").schema.fields, T.StructField("_cut", T.ArrayType(part))])

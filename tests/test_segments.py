@@ -10,7 +10,8 @@ from fractions import Fraction
 import duckdb
 import numpy as np
 
-from stratal.operators.segments import steady_stretches
+from stratal.operators import segments
+from stratal.operators.segments import cut_all, steady_stretches
 from stratal.plans.racing import jobs
 
 
@@ -41,6 +42,23 @@ def test_cuts_equal_a_search_without_pruning():
     assert steady_stretches(np.array([0.0, 10.0]), 50) == [2] == plain_cut([0, 10], 50)
 
 
+def test_many_series_are_cut_like_single_ones(monkeypatch):
+    rng = random.Random(5)
+    series = [[rng.choice([0, 10, 20, 60]) + rng.randint(0, 3) for _ in range(rng.choice([0, 1, 2, 7, 30, 45]))] for _ in range(200)] + [[0, 10]]
+    want = []
+    for k, values in enumerate(series):
+        ends = plain_cut(values, 50)
+        want += [(k, a, b) for a, b in zip([0, *ends], ends)]
+    single = []
+    monkeypatch.setattr(segments, "SHORT", 40)
+    monkeypatch.setattr(segments, "TOGETHER", 16)
+    monkeypatch.setattr(segments, "steady_stretches", lambda values, penalty: single.append(len(values)) or steady_stretches(values, penalty))
+    found = cut_all(np.array([v for values in series for v in values], float), np.array([len(v) for v in series]), 50)
+    assert list(zip(*(part.tolist() for part in found))) == want
+    # Only long series are cut one by one.
+    assert set(single) == {45}
+
+
 def test_pace_changes_of_every_car(spark, data_root):
     folder = os.path.join(data_root, "odd")
     laps, stops = defaultdict(dict), defaultdict(set)
