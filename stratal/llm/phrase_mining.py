@@ -5,9 +5,10 @@ scan on.  A longer phrase joins the count as soon as both phrases that it has wi
 reached the threshold, in the middle of a round if need be, and leaves it after one full round.  By then it has
 been counted in every shard exactly once, so its count is exact.
 
-Which phrases reached the threshold, and in which scan, is kept in a table of fixed size that every task
-reads: a phrase's hash chooses a slot, and a slot keeps the first scan written to it.  Phrases that share a slot may join
-early, which costs time but changes no count.  No list of candidates is ever built or broadcast.
+Which phrases reached the threshold, and in which scan, is kept in a table that every task reads: a phrase's hash
+chooses a slot, and a slot keeps the first scan written to it.  Phrases that share a slot may join early, which costs time but
+changes no count.  The table grows with the number of frequent phrases, up to a fixed size, so that most slots stay free.
+No list of candidates is ever built or broadcast.
 
 Words and their places are found by numpy over slices of text, and Spark adds up what the slices return.
 """
@@ -29,8 +30,11 @@ from stratal.llm.common import text_slices
 from stratal.session import scratch_dir
 
 SHARDS = 2
-# Slots of the table of frequent phrases, one byte each.  Beyond some millions of frequent phrases a larger one saves time.
-SLOT_BITS = 22
+# Bits of a slot number, of which the table of frequent phrases uses the first ones: it has one byte for each slot.
+SLOT_BITS = 28
+SMALLEST_TABLE, LARGEST_TABLE = 22, 26
+# Slots for each frequent phrase.
+ROOM = 16
 NEVER = 255
 COUNTS = "lang string, phrase string, slot int, start int, n long"
 # Upper-case letters, blanks between words, and characters that end a piece.
@@ -87,6 +91,7 @@ def _counted(codes: np.ndarray, at: np.ndarray, hashes: np.ndarray, group: np.nd
 def _scan(step: int, shards: int, max_words: int, table: bytes):
     """Counts of the phrases that take part in scan ``step``, as rows of ``COUNTS``; the empty phrase counts all words."""
     reached = np.frombuffer(table, np.uint8)
+    unused = SLOT_BITS + 1 - len(table).bit_length()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -113,7 +118,7 @@ def _scan(step: int, shards: int, max_words: int, table: bytes):
                     start = np.zeros(len(at))
                 else:
                     # A phrase starts in the scan after the one in which the later of its two parts reached the threshold.
-                    scans = reached[_slots(hashes)]
+                    scans = reached[_slots(hashes) >> unused]
                     later = np.maximum(scans[:-1], scans[1:])
                     hashes = hashes[:-1] * MIX + single[size - 1:]
                     running = (later < step) & (later >= max(step - shards, 0)) & (piece[:len(hashes)] == piece[size - 1:])
@@ -146,22 +151,31 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, max_words: int = 4, l
     rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
 
-    reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
+    bits, total = SMALLEST_TABLE, 0
+    reached = np.full(1 << bits, NEVER, np.uint8)
     found: list[DataFrame] = []
     running, last = None, -1
     for step in count():
         scanned = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             _scan(step, shards, max_words, reached.tobytes()), COUNTS)
         both = scanned if running is None else scanned.unionByName(running)
-        counts = stored(both.groupBy("lang", "phrase").agg(F.min("slot").alias("slot"), F.min("start").alias("start"),
-                                                           F.sum("n").alias("n")), f"scan-{step}")
-        frequent = stored(counts.where((F.col("n") >= threshold) | (F.col("phrase") == "")), f"frequent-{step}")
+        summed = both.groupBy("lang", "phrase").agg(F.min("slot").alias("slot"), F.min("start").alias("start"), F.sum("n").alias("n"))
+        over = F.col("start") + shards - 1 <= step
+        enough = (F.col("n") >= threshold) | (F.col("phrase") == "")
+        # Phrases that a full round has shown to be rare are not kept.
+        counts = stored(summed.where(enough | ~over), f"scan-{step}")
+        frequent = stored(counts.where(enough), f"frequent-{step}")
+        phrases = frequent.where("phrase <> ''")
+        total += phrases.count()
+        wider = min(max(bits, (total * ROOM).bit_length()), LARGEST_TABLE) - bits
+        if wider > 0:
+            reached, bits = np.repeat(reached, 1 << wider), bits + wider
         # At most one row per slot of the table comes back.
-        new = frequent.where("phrase <> ''").select("slot").distinct().toArrow().column("slot").to_numpy()
+        slot = F.shiftright("slot", SLOT_BITS - bits).alias("slot")
+        new = phrases.select(slot).distinct().toArrow().column("slot").to_numpy()
         new = new[reached[new] == NEVER]
         if len(new):
             reached[new], last = step, step
-        over = F.col("start") + shards - 1 <= step
         found.append(frequent.where(over).select("lang", "phrase", "n"))
         running = counts.where(~over)
         if step >= last + shards:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from stratal.llm import phrase_mining
 from stratal.llm.phrase_mining import frequent_phrases, mine_phrases
 
 
@@ -61,6 +62,22 @@ def test_collocations_equal_a_plain_count(spark):
         assert sorted(tuple(r) for r in mine_phrases(docs, 30, top=top).collect()) == plain_phrases(rows, 30, top)
 
 
+def test_the_table_of_frequent_phrases_keeps_free_slots(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(2)
+    used, scan = [], phrase_mining._scan
+
+    def watched(step, shards, max_words, table):
+        used.append(1 - table.count(phrase_mining.NEVER) / len(table))
+        return scan(step, shards, max_words, table)
+
+    monkeypatch.setattr(phrase_mining, "_scan", watched)
+    monkeypatch.setattr(phrase_mining, "SMALLEST_TABLE", 4)
+    counted = {(r.lang, r.phrase): r.n for r in frequent_phrases(docs, 30).collect()}
+    assert counted == {(lang, p): n for lang, f in plain_counts(rows, 4).items() for p, n in f.items() if n >= 30 or not p}
+    assert 0 < max(used) < 0.25
+
+
 def test_tables_without_phrases_give_none(spark):
     docs = spark.createDataFrame([(None, None), ("", "en"), ("one", "en")], "text string, lang string")
     assert mine_phrases(docs).count() == 0 and mine_phrases(docs.limit(0)).count() == 0
