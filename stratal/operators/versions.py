silver_history: rank a key's rows in one shuffle

Symptom: Each delivery merged into the history shuffled the stored rows about five times, in full width.
Evidence: The rows were grouped by key and delivery, dealt again by key for the ranking window and again by bucket for writing; then all stored and all merged rows were joined to find changed buckets. Over 0.01 GB this shuffled 1,513 MB.
Fix: The window orders rows by delivery and rank, so it also settles repeats and needs no grouping before it. A merge only adds rows of its own delivery, so only those are compared to find changed buckets. Repeated keys within a delivery still collapse before the shuffle.
Effect: at 1 GB of input CPU 1530 -> 1255 s, shuffle 16.01 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.97 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 352 -> 277 MB; at 6 GB of input CPU 7010 -> 4867 s, shuffle 98.72 -> 48.09 GB, spill 7.20 -> 0.00 GB, read 13.58 -> 11.66 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 906 -> 386 MB; with hot keys, at 1 GB of input CPU 1649 -> 1279 s, shuffle 16.90 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.97 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 277 MB.

@@ -16,25 +16,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratal.operators.merge import BUCKET, RANK, BucketFn, hash_buckets, point_partitions, table_detail
+from stratal.operators.merge import BUCKET, RANK, BucketFn, hash_buckets, point_partitions, survivors, table_detail
 
 FROM, TO = "valid_from", "valid_to"
 
 
 def first_ranked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that rank before all rows of their key from earlier deliveries; a key has at most one row per delivery."""
-    best = rows.groupBy(*keys, FROM).agg(F.min_by(F.struct(*rows.columns), RANK).alias("row")).select("row.*")
-    earlier = Window.partitionBy(*keys).orderBy(FROM).rowsBetween(Window.unboundedPreceding, -1)
-    before = best.withColumn("_before", F.min(RANK).over(earlier))
+    """The rows that rank before all other rows of their key from the same and from earlier deliveries; one of equal rows."""
+    earlier = Window.partitionBy(*keys).orderBy(FROM, RANK).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.withColumn("_before", F.min(RANK).over(earlier))
     return before.where(F.col("_before").isNull() | (F.col(RANK) < F.col("_before"))).drop("_before")
 
 
 def merge_history(spark: SparkSession, table: str, delivery: DataFrame, number: int, keys: Sequence[str],
-                  bucket: BucketFn | None = None, fmt: str = "parquet") -> None:
-    """Merge the rows of delivery ``number``, which hold their ranking ``_rank``, into the history; it is created if absent."""
-    rows = delivery.withColumn(FROM, F.lit(number)).withColumn(BUCKET, (bucket or hash_buckets())(keys))
+                  bucket: BucketFn | None = None, fmt: str = "parquet", distinct_keys: bool = False) -> None:
+    """Merge the rows of delivery ``number``, which hold their ranking ``_rank``, into the history; it is created if absent.
+
+    ``distinct_keys`` says that no key comes twice in the delivery, which spares it another grouping.
+    """
+    # Repeats of a key collapse before the shuffle, so that a frequent key doesn't fill a task.
+    single = delivery if distinct_keys else survivors(delivery, keys).select(*delivery.columns)
+    rows = single.withColumn(FROM, F.lit(number)).withColumn(BUCKET, (bucket or hash_buckets())(keys))
     if not spark.catalog.tableExists(table):
-        first_ranked(rows, keys).hint("rebalance", F.col(BUCKET)).write.format(fmt).partitionBy(BUCKET).saveAsTable(table)
+        rows.hint("rebalance", F.col(BUCKET)).write.format(fmt).partitionBy(BUCKET).saveAsTable(table)
         return
     current = spark.table(table)
     rows = rows.select(*current.columns)
@@ -47,10 +51,12 @@ def merge_history(spark: SparkSession, table: str, delivery: DataFrame, number:
     (first_ranked(stored.unionByName(rows), keys).hint("rebalance", F.col(BUCKET)).write
      .format(provider).partitionBy(BUCKET).save(version))
     merged = spark.read.format(provider).schema(current.schema).load(version)
-    # A history changes only by gaining a row: a delivery that comes again adds none.
-    known = stored.select(*[F.col(c).alias(f"_old_{c}") for c in (*keys, FROM, RANK)])
-    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in (*keys, FROM, RANK)]
-    changed = sorted(r[0] for r in merged.join(known, same, "left_anti").select(BUCKET).distinct().collect())
+    # A history changes only by gaining a row of this delivery; one that comes again adds none.
+    of_delivery = F.col(FROM) == number
+    known = stored.where(of_delivery).select(*[F.col(c).alias(f"_old_{c}") for c in (*keys, RANK)])
+    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in (*keys, RANK)]
+    gained = merged.where(of_delivery).join(known, same, "left_anti")
+    changed = sorted(r[0] for r in gained.select(BUCKET).distinct().collect())
     if changed:
         point_partitions(spark, table, BUCKET, version, changed)
 

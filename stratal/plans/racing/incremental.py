@@ -53,7 +53,8 @@ def merge_silver_results(spark: SparkSession, table: str, batch: DataFrame,
 
 def merge_results_history(spark: SparkSession, table: str, batch: DataFrame, number: int, width: int = RESULT_BUCKET_WIDTH) -> None:
     """Merge delivery ``number`` of landed results into the history of the silver results."""
-    versions.merge_history(spark, table, _silver_rows(batch), number, ["resultid"], result_buckets(width))
+    versions.merge_history(spark, table, _silver_rows(batch), number, ["resultid"], result_buckets(width),
+                           distinct_keys=True)
 
 
 def results_history(spark: SparkSession, table: str) -> DataFrame:
