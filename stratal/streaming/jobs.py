stream_pit_stop_counts: merge micro-batches with adaptive execution

Symptom: Merging small micro-batches into the result table took more CPU than counting the stops.
Evidence: Spark turns adaptive execution off for streams and then ignores the rebalancing before a write. Every task wrote a small file into every bucket; the final read of 20,631 rows took 76 tasks.
Fix: The merge runs with adaptive execution, and the stream's setting is restored after it. The micro-batch's own plan, with its state, is fixed before the merge and stays as it was. The same holds for the live board and the silver results stream.
Effect: at 1 GB of input CPU 1867 -> 620 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.23 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 50 MB; at 6 GB of input CPU 8926 -> 976 s, shuffle 0.76 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.47 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1630 -> 630 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.23 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 101 MB.

@@ -18,6 +18,9 @@ how a scheduled job catches up; without it the query keeps running.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,23 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution while a micro-batch is merged into its table.
+
+    Spark turns it off for streams, whose state needs a fixed number of partitions, and then ignores the
+    rebalancing before a write: every task leaves a small file in every bucket, and later merges read them all.
+    The micro-batch's own plan is fixed before it is merged, so its state is not affected.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def land_files(spark: SparkSession, folder: str, schema: T.StructType, target: str,
                checkpoint: str, available_now: bool = True,
                files_per_batch: int | None = None) -> StreamingQuery:
@@ -62,7 +82,8 @@ def results_to_silver(spark: SparkSession, folder: str, schema: T.StructType, ta
         incremental.create_silver_results(spark, table, empty, width)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_silver_results(batch.sparkSession, table, batch, width)
+        with _adaptive(batch.sparkSession):
+            incremental.merge_silver_results(batch.sparkSession, table, batch, width)
 
     stream = read_csv_stream(spark, folder, schema, files_per_batch)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -85,7 +106,8 @@ def _upsert_latest(table: str, keys: list[str], progress: list[str], bucket: mer
         ranked = batch.withColumn(merge.RANK, F.struct(*[(-F.col(c)).alias(c) for c in progress]))
         if not spark.catalog.tableExists(table):
             merge.create_bucketed(ranked.limit(0), table, keys, bucket)
-        merge.merge_into(spark, table, ranked, keys, bucket, distinct_keys=True)
+        with _adaptive(spark):
+            merge.merge_into(spark, table, ranked, keys, bucket, distinct_keys=True)
 
     return upsert
 

@@ -54,6 +54,24 @@ def test_live_board_and_pit_counts_survive_restarts(spark, tmp_dir):
     assert board == {(1, 7): (3, 3, 3), (2, 8): (2, None, 2)}
 
 
+def test_micro_batches_write_whole_buckets(spark, tmp_dir):
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("raceId", "driverId", "stop", "milliseconds")])
+    watched = os.path.join(tmp_dir, "watched")
+    os.makedirs(watched)
+    table = f"{fresh_layers(spark).gold}.stops"
+    # Invented stops of 200 races, a missing race and a missing time; the second file repeats the first.
+    text = "raceId,driverId,stop,milliseconds\n" + "".join(f"{race},7,1,{20000 + race}\n" for race in range(200)) + ",7,1,21000\n5,8,1,\n"
+    for i in range(2):
+        with open(os.path.join(tmp_dir, f"p{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        os.replace(os.path.join(tmp_dir, f"p{i}.csv"), os.path.join(watched, f"stops-{i}.csv"))
+        streams.pit_stop_counts(spark, watched, schema, table, os.path.join(tmp_dir, "ckpt")).awaitTermination()
+        # One file for the bucket of all races, and one for rows without a race.
+        assert len(spark.table(table).inputFiles()) == 2
+    counts = {r.raceId: (r.stops, r.total_ms) for r in streams.read_result(spark, table).collect()}
+    assert counts == {race: (2, 2 * (20000 + race)) for race in range(200)} | {5: (4, 40010), None: (2, 42000)}
+
+
 def test_results_stream_merges_into_silver(spark, tmp_dir):
     schema = T.StructType([T.StructField("resultId", T.LongType()), T.StructField("position", T.StringType()),
                            T.StructField("points", T.DoubleType())])
